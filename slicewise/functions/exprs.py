@@ -54,8 +54,15 @@ def round_div(n: str | Column, d: str | Column, places: int, scale: int = 0) ->
     bottom = (F.abs(den) * F.lit(2)).cast("decimal(38,0)")
     quotient = _int_div(top, bottom)
     signed = F.when((num < 0) != (den < 0), -quotient).otherwise(quotient)
-    unit = F.lit(Decimal(1).scaleb(-places)) if places else F.lit(Decimal(1))
-    out = (signed * unit).cast(f"decimal(38,{places})")
+    # Narrow the integer first so that multiplying by 10^-places keeps every digit
+    # (Spark trims the scale of products wider than 38 digits).
+    # 10^-places is a decimal(places, places) literal: narrow the integer so the
+    # product stays within 38 digits and keeps its full scale.
+    if places:
+        out = signed.cast(f"decimal({37 - places},0)") * F.lit(Decimal(1).scaleb(-places))
+    else:
+        out = signed
+    out = out.cast(f"decimal(38,{places})")
     return F.when(den != 0, out)
 
 
@@ -73,7 +80,7 @@ def unit_cost_9(price: str | Column, weight: str | Column) -> Column:
     cents = (col(price) * F.lit(100)).cast("decimal(38,0)")
     w = col(weight).cast("decimal(38,0)")
     billionths = _int_div((cents * F.lit(10**7)).cast("decimal(38,0)"), w)
-    return F.when(w > 0, (billionths * F.lit(Decimal("1e-9"))).cast("decimal(20,9)"))
+    return F.when(w > 0, (billionths.cast("decimal(28,0)") * F.lit(Decimal("1e-9"))).cast("decimal(20,9)"))
 
 
 def valid_order_time(c: str | Column = "created_at") -> Column:

@@ -60,7 +60,8 @@ def sku_unit_cost(recipe_lines: DataFrame, ingredients: DataFrame) -> DataFrame:
         ingredients.select("ing_id", "ing_price", "ing_weight"), "ing_id"
     )
     part_cost = unit_cost_9("ing_price", "ing_weight") * F.col("quantity_value")
-    return parts.groupBy("sku").agg(F.sum(part_cost).cast("decimal(38,9)").alias("unit_cost"))
+    # decimal(27,9) leaves room to multiply by a quantity without Spark cutting the scale.
+    return parts.groupBy("sku").agg(F.sum(part_cost).cast("decimal(27,9)").alias("unit_cost"))
 
 
 def recipe_cost(menu_items: DataFrame, recipe_lines: DataFrame, ingredients: DataFrame) -> DataFrame:

@@ -62,12 +62,15 @@ def price_inflation_impact(
     factor = Decimal(str(factor))
     latest = _latest_year_only(yearly_consumption(lines, menu_items, recipe_lines))
     joined = latest.join(ingredients.select("ing_id", "ing_price", "ing_weight"), "ing_id")
-    u9 = unit_cost_9("ing_price", "ing_weight")
-    c = F.col("consumption").cast("decimal(20,0)")
+    # Operand widths are chosen so that no product exceeds 38 digits: Spark would
+    # otherwise cut the scale of the result.
+    u9 = unit_cost_9("ing_price", "ing_weight").cast("decimal(18,9)")
+    c = F.col("consumption").cast("decimal(19,0)")
     base = c * u9
     inflated_num = (c * F.col("ing_price") * F.lit(factor)).cast("decimal(38,4)")
     # inflated - base = (c * price * factor - c * u9 * weight) / weight, exact at 9 places
-    increase_num = (inflated_num - (c * u9 * F.col("ing_weight")).cast("decimal(38,9)")).cast("decimal(38,9)")
+    c_w = (c * F.col("ing_weight")).cast("decimal(19,0)")
+    increase_num = (inflated_num - c_w * u9).cast("decimal(38,9)")
     out = joined.select(
         F.col("year").cast("int").alias("year"),
         "ing_id",
