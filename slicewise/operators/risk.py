@@ -15,7 +15,10 @@ from slicewise.functions.exprs import month_key, round_div, sunday_week_number,
 from slicewise.operators.procurement import PO, clean_moves
 from slicewise.operators.recent import calendar_window_start, latest, rolling_window_start
 
-BY_ING = Window.partitionBy("ing_id").orderBy("snapshot_date")
+
+def _by_ing() -> Window:
+    """Rows of one ingredient in snapshot-date order."""
+    return Window.partitionBy("ing_id").orderBy("snapshot_date")
 
 
 def stock_volatility(stock_snapshots: DataFrame, bands=(Decimal("0.20"), Decimal("0.50"))) -> DataFrame:
@@ -147,7 +150,7 @@ def stockout_risk_flags(stock_snapshots: DataFrame, days_in_year: int = 365) ->
     rows = stock_snapshots.join(F.broadcast(year), F.year("snapshot_date") == F.col("_year"))
     burn_total = F.sum(F.col("consumed_packages").cast("bigint")).over(Window.partitionBy("ing_id"))
     rows = rows.withColumn("_burn", round_div(burn_total, F.lit(days_in_year), 2))
-    rows = rows.withColumn("previous_closing", F.lag("closing_stock", 1, 999999).over(BY_ING).cast("int"))
+    rows = rows.withColumn("previous_closing", F.lag("closing_stock", 1, 999999).over(_by_ing()).cast("int"))
     cover = round_div("closing_stock", "_burn", 0, scale=2)
     twice = F.col("_burn") * F.lit(2)
     closing = F.col("closing_stock")
