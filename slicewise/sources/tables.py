@@ -8,6 +8,8 @@ push filters into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Column order and types of every operational table.
@@ -82,10 +84,28 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+def table_columns(name: str) -> list[str]:
+    """Column names of a table in declared order."""
+    fields = re.split(r",(?![^()]*\))", TABLE_SCHEMAS[name])
+    return [field.strip().split(" ")[0] for field in fields]
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """A path the file stream source accepts for a table: its folder, or a
+    one-file glob when the table is a single Parquet file."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isDirectory(hpath):
+        return path
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table from ``root`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
