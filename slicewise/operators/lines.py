@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import valid_order_time
+from slicewise.functions.exprs import order_date_of, order_time_ok, valid_order_time
 
 LINE_KEY = ["order_id", "item_id"]
 
@@ -25,10 +25,10 @@ def valid_lines(order_lines: DataFrame) -> DataFrame:
     is deduplicated; only the columns a report uses travel through the shuffle.
     """
     return (
-        order_lines.withColumn("order_ts", valid_order_time("created_at"))
-        .where(F.col("order_ts").isNotNull())
+        order_lines.where(order_time_ok("created_at"))
         .dropDuplicates(LINE_KEY)
-        .withColumn("order_date", F.to_date("order_ts"))
+        .withColumn("order_date", order_date_of("created_at"))
+        .withColumn("order_ts", valid_order_time("created_at"))
     )
 
 

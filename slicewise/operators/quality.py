@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import valid_order_time
+from slicewise.functions.exprs import order_time_ok
 from slicewise.operators.lines import valid_lines
 from slicewise.sources.tables import REFERENCES, TABLE_KEYS
 
@@ -72,7 +72,7 @@ def null_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unreadable_order_times(order_lines: DataFrame) -> DataFrame:
     """Order lines (repeats included) whose order time is missing or not a real time."""
-    return order_lines.where(valid_order_time("created_at").isNull()).select("order_id", "item_id", "created_at")
+    return order_lines.where(~order_time_ok("created_at")).select("order_id", "item_id", "created_at")
 
 
 def orphan_references(

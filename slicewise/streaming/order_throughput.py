@@ -19,15 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import round_div, valid_order_time
+from slicewise.functions.exprs import order_date_of, order_time_ok, round_div
 from slicewise.sources.tables import TABLE_SCHEMAS
 
 RESULT_SCHEMA = "order_date date, orders bigint, lines bigint"
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
-    valid = stream.withColumn("_ts", valid_order_time("created_at")).where(F.col("_ts").isNotNull())
-    valid = valid.withColumn("order_date", F.to_date("_ts"))
+    valid = stream.where(order_time_ok("created_at")).withColumn("order_date", order_date_of("created_at"))
     new_lines = valid.dropDuplicates(["order_id", "item_id"]).select(
         "order_date", F.lit(0).cast("bigint").alias("orders"), F.lit(1).cast("bigint").alias("lines")
     )
