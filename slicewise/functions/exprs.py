@@ -83,48 +83,29 @@ def unit_cost_9(price: str | Column, weight: str | Column) -> Column:
     return F.when(w > 0, (billionths.cast("decimal(28,0)") * F.lit(Decimal("1e-9"))).cast("decimal(20,9)"))
 
 
-def _part(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
-
-
 def order_time_ok(c: str | Column = "created_at") -> Column:
     """True when the text is a real ``yyyy-MM-dd HH:mm:ss`` time: exact shape, a
     real calendar date (no 30 February) and a real clock time (no hour 24).
 
-    Checked with integer arithmetic only, so it stays cheap inside generated code.
+    The pattern fixes the shape; the cast to ``timestamp_ntz`` rejects dates and
+    times that do not exist. Both are built-in expressions, so the check stays
+    inside generated code and involves no session time zone.
     """
     text = col(c)
-    y, m, d = _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2)
-    leap = (y % 4 == 0) & ((y % 100 != 0) | (y % 400 == 0))
-    month_days = (
-        F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
-    )
-    ok = (
-        text.rlike(ORDER_TIME_PATTERN)
-        & m.between(1, 12)
-        & (d >= 1)
-        & (d <= month_days)
-        & (_part(text, 12, 2) < 24)
-        & (_part(text, 15, 2) < 60)
-        & (_part(text, 18, 2) < 60)
-    )
+    ok = text.rlike(ORDER_TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 
 def order_date_of(c: str | Column = "created_at") -> Column:
     """The calendar date of a valid order-time text (null otherwise)."""
-    text = col(c)
-    return F.when(order_time_ok(text), F.make_date(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2)))
+    return F.to_date(valid_order_time(c))
 
 
 def valid_order_time(c: str | Column = "created_at") -> Column:
     """The order time as ``timestamp_ntz``; null when the text is not a real
-    ``yyyy-MM-dd HH:mm:ss`` time (blank, padded, 30 February, hour 24...).
-
-    Parsing runs only on text that passed ``order_time_ok``, so it cannot fail;
-    no session time zone is involved.
-    """
-    return F.when(order_time_ok(c), F.to_timestamp_ntz(col(c), F.lit(ORDER_TIME_FORMAT)))
+    ``yyyy-MM-dd HH:mm:ss`` time (blank, padded, 30 February, hour 24...)."""
+    text = col(c)
+    return F.when(text.rlike(ORDER_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def norm_flag(c: str | Column) -> Column:

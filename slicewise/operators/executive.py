@@ -61,9 +61,10 @@ def _as_units(c: str) -> F.Column:
 def product_risk_exposure(lines: DataFrame, menu_items: DataFrame, m=PRICE_SCENARIO) -> DataFrame:
     """Each item's share of all revenue and ``(100 x share)^2``."""
     items = _item_revenue(lines, menu_items, m)
-    total = items.agg(F.sum("revenue").alias("_total"))
+    # The total is a window over one row per item: the lines are summed once.
+    items = items.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
     share = _as_units("revenue").cast("double") / _as_units("_total").cast("double")
-    out = items.crossJoin(F.broadcast(total)).withColumn("share", F.when(F.col("_total") != 0, share))
+    out = items.withColumn("share", F.when(F.col("_total") != 0, share))
     hundred = F.col("share") * F.lit(100.0)
     return out.select("item_id", "revenue", "share", (hundred * hundred).alias("risk_component"))
 

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import order_date_of, order_time_ok, valid_order_time
+from slicewise.functions.exprs import order_time_ok
 
 LINE_KEY = ["order_id", "item_id"]
 
@@ -24,11 +24,13 @@ def valid_lines(order_lines: DataFrame) -> DataFrame:
     line key are copies of one line (the table guarantees it), so the key alone
     is deduplicated; only the columns a report uses travel through the shuffle.
     """
+    # Rows that pass the filter hold a valid time, so the cast below cannot
+    # yield null; the check is not evaluated a second time.
     return (
         order_lines.where(order_time_ok("created_at"))
         .dropDuplicates(LINE_KEY)
-        .withColumn("order_date", order_date_of("created_at"))
-        .withColumn("order_ts", valid_order_time("created_at"))
+        .withColumn("order_ts", F.col("created_at").try_cast("timestamp_ntz"))
+        .withColumn("order_date", F.to_date("order_ts"))
     )
 
 

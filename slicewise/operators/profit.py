@@ -116,13 +116,15 @@ def profit_pareto(abc: DataFrame, cutoff=Decimal("0.80")) -> DataFrame:
         Window.partitionBy("year").orderBy(F.desc("positive_day_profit"))
     )
     per = per.withColumn("running_profit", running.cast("decimal(38,2)"))
-    total = per.agg(F.sum("positive_day_profit").cast("decimal(38,2)").alias("total_profit"))
-    per = per.crossJoin(F.broadcast(total))
+    # The grand total and the first share past the cutoff are windows over the
+    # whole (year, item) table, one row per item and year, so the day-level
+    # input is aggregated once and never read again.
+    everything = Window.partitionBy()
+    per = per.withColumn("total_profit", F.sum("positive_day_profit").over(everything).cast("decimal(38,2)"))
     per = per.withColumn("_share", round_div("running_profit", "total_profit", 6, scale=2))
-    boundary = per.where(F.col("_share") > F.lit(cutoff)).agg(F.min("_share").alias("_boundary"))
-    kept = per.crossJoin(F.broadcast(boundary)).where(
-        (F.col("_share") <= F.lit(cutoff)) | (F.col("_share") == F.col("_boundary"))
-    )
+    past_cutoff = F.when(F.col("_share") > F.lit(cutoff), F.col("_share"))
+    per = per.withColumn("_boundary", F.min(past_cutoff).over(everything))
+    kept = per.where((F.col("_share") <= F.lit(cutoff)) | (F.col("_share") == F.col("_boundary")))
     return kept.select(
         "year",
         "item_id",
@@ -173,23 +175,28 @@ def discount_sensitivity(
     """Item revenue and profit before and after a uniform discount, volume and labour fixed.
 
     A line's labour is its share of the day's line revenue times the day's
-    wages. The day totals are a small per-day table joined back to the lines,
-    so no window ever holds a whole day of lines.
+    wages, rounded per line. Lines equal in (day, item, revenue, cost) get the
+    same labour, so the lines are first counted per such cell: one pass over
+    the fact table, map-side combined. Day totals are then a window over the
+    cells of one day, whose number is bounded by menu size x distinct line
+    amounts, never by the number of lines.
     """
     discount = Decimal(str(discount))
     wages = daily_wages(payroll)
-    on_paid_days = economics.join(wages, "order_date")
-    day_rev = on_paid_days.groupBy("order_date").agg(F.sum("revenue").cast("decimal(38,4)").alias("_day_rev"))
-    lines = on_paid_days.join(day_rev, "order_date")
+    cells = economics.groupBy("order_date", "item_id", "revenue", "cost").agg(F.count(F.lit(1)).alias("_n"))
+    cells = cells.join(wages, "order_date")
+    n = F.col("_n")
+    day_rev = F.sum(F.col("revenue") * n).over(Window.partitionBy("order_date")).cast("decimal(38,4)")
+    cells = cells.withColumn("_day_rev", day_rev)
     share_of_wages = (F.col("revenue") * F.col("day_wages")).cast("decimal(38,6)")
-    lines = lines.withColumn("_labour", round_div(share_of_wages, "_day_rev", 2, scale=6))
+    cells = cells.withColumn("_labour", round_div(share_of_wages, "_day_rev", 2, scale=6))
     keep = F.lit(1) - F.lit(discount)
     disc_rev = (F.col("revenue") * keep).cast("decimal(38,6)")
-    agg = lines.groupBy("item_id").agg(
-        F.sum("revenue").cast("decimal(38,4)").alias("_rev"),
-        F.sum(F.col("revenue") - F.col("cost") - F.col("_labour")).cast("decimal(38,4)").alias("_profit"),
-        F.sum(disc_rev).cast("decimal(38,6)").alias("_drev"),
-        F.sum(disc_rev - F.col("cost") - F.col("_labour")).cast("decimal(38,6)").alias("_dprofit"),
+    agg = cells.groupBy("item_id").agg(
+        F.sum(F.col("revenue") * n).cast("decimal(38,4)").alias("_rev"),
+        F.sum((F.col("revenue") - F.col("cost") - F.col("_labour")) * n).cast("decimal(38,4)").alias("_profit"),
+        F.sum(disc_rev * n).cast("decimal(38,6)").alias("_drev"),
+        F.sum((disc_rev - F.col("cost") - F.col("_labour")) * n).cast("decimal(38,6)").alias("_dprofit"),
     )
     agg = agg.join(menu_items.select("item_id", "item_name"), "item_id")
     change = round_div((F.col("_dprofit") - F.col("_profit")) * F.lit(100), "_profit", 1, scale=6)
@@ -230,15 +237,25 @@ def target_price_multiplier(monthly: DataFrame, target=Decimal("0.15"), month: s
 
 
 def weekday_profit(abc: DataFrame, item: str | None = None) -> DataFrame:
-    """Net profit per weekday (Monday 1) for one item, by default the worst loss maker."""
-    if item is None:
-        pick = loss_making_items(abc).limit(1).select(F.col("item_id").alias("_item"))
-    else:
-        pick = abc.sparkSession.range(1).select(F.lit(item).alias("_item"))
-    rows = abc.join(F.broadcast(pick), F.col("item_id") == F.col("_item"))
-    return rows.groupBy("item_id", iso_weekday("order_date").alias("weekday")).agg(
-        F.sum("net").cast("decimal(38,2)").alias("net_profit")
+    """Net profit per weekday (Monday 1) for one item, by default the worst loss maker.
+
+    The worst loss maker is the (year, item) with the lowest negative net
+    profit, as in ``loss_making_items``. Day rows are summed once to
+    (year, item, weekday); the choice of item is made on that small table.
+    """
+    weekday = iso_weekday("order_date").alias("weekday")
+    if item is not None:
+        rows = abc.where(F.col("item_id") == F.lit(item))
+        return rows.groupBy("item_id", weekday).agg(F.sum("net").cast("decimal(38,2)").alias("net_profit"))
+    cells = abc.groupBy(F.year("order_date").cast("int").alias("year"), "item_id", weekday).agg(
+        F.sum("net").alias("_net")
     )
+    yearly = F.sum("_net").over(Window.partitionBy("year", "item_id"))
+    cells = cells.withColumn("_yearly", yearly)
+    loss = F.when(F.col("_yearly") < 0, F.struct(F.col("_yearly"), F.col("item_id"), F.col("year")))
+    cells = cells.withColumn("_worst", F.min(loss).over(Window.partitionBy()))
+    rows = cells.where(F.col("item_id") == F.col("_worst.item_id"))
+    return rows.groupBy("item_id", "weekday").agg(F.sum("_net").cast("decimal(38,2)").alias("net_profit"))
 
 
 def food_cost_ratio(abc: DataFrame, threshold=Decimal("0.35")) -> DataFrame:

@@ -29,8 +29,12 @@ def yearly_consumption(lines: DataFrame, menu_items: DataFrame, recipe_lines: Da
 
 
 def _latest_year_only(consumption: DataFrame) -> DataFrame:
-    latest = consumption.agg(F.max("year").alias("_latest_year"))
-    return consumption.join(F.broadcast(latest), F.col("year") == F.col("_latest_year")).drop("_latest_year")
+    """Rows of the latest year present. The maximum is a window over the
+    (ingredient, year) table, so the lines behind it are aggregated once."""
+    latest = F.max("year").over(Window.partitionBy())
+    return consumption.withColumn("_latest_year", latest).where(F.col("year") == F.col("_latest_year")).drop(
+        "_latest_year"
+    )
 
 
 def demand_shock(lines: DataFrame, menu_items: DataFrame, recipe_lines: DataFrame) -> DataFrame:
