@@ -78,19 +78,47 @@ def unreadable_order_times(order_lines: DataFrame) -> DataFrame:
 def orphan_references(
     tables: dict[str, DataFrame], references: tuple[tuple[str, str, str, str], ...] = REFERENCES
 ) -> DataFrame:
-    """Child values that name no parent row, per reference, with how many rows hold them."""
-    found = []
+    """Child values that name no parent row, per reference, with how many rows hold them.
+
+    Each child table is read once, however many references it has: its
+    referencing columns are unpivoted to (reference, value) pairs in the scan
+    stage and counted with a map-side combine, so only distinct values reach
+    the anti join against the parents' keys.
+    """
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, ccol, parent, pcol in references:
-        values = tables[child].where(F.col(ccol).isNotNull()).groupBy(ccol).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows")
+        by_child.setdefault(child, []).append((ccol, parent, pcol))
+    found = []
+    for child, refs in by_child.items():
+        pairs = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_ref"), F.col(ccol).cast("string").alias("_value"))
+                    for i, (ccol, _, _) in enumerate(refs)
+                ]
+            )
+        )
+        values = (
+            tables[child]
+            .select(pairs.alias("_pair"))
+            .select("_pair._ref", "_pair._value")
+            .where(F.col("_value").isNotNull())
+            .groupBy("_ref", "_value")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        )
+        parents = _union(
+            [
+                tables[parent].select(F.lit(i).alias("_ref"), F.col(pcol).cast("string").alias("_value"))
+                for i, (_, parent, pcol) in enumerate(refs)
+            ]
         )
-        parents = tables[parent].select(F.col(pcol).alias(ccol))
-        missing = values.join(parents, ccol, "left_anti")
+        missing = values.join(parents, ["_ref", "_value"], "left_anti")
+        column_name = F.element_at(F.array(*[F.lit(ccol) for ccol, _, _ in refs]), F.col("_ref") + 1)
         found.append(
             missing.select(
                 F.lit(child).alias("child_table"),
-                F.lit(ccol).alias("child_column"),
-                F.col(ccol).cast("string").alias("missing_value"),
+                column_name.alias("child_column"),
+                F.col("_value").alias("missing_value"),
                 "rows",
             )
         )
