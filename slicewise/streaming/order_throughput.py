@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.exprs import order_date_of, order_time_ok, round_div
+from slicewise.sources.storage import path_exists
 from slicewise.sources.tables import TABLE_SCHEMAS
 
 RESULT_SCHEMA = "order_date date, orders bigint, lines bigint"
@@ -37,10 +38,9 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(result_dir)
-    except Exception:
+    if not path_exists(spark, result_dir):
         return None
+    versions = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
     latest = versions.agg(F.max("batch_id")).first()[0]
