@@ -23,10 +23,22 @@ Report = Callable[[], DataFrame]
 
 
 def export_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a CSV folder with a header (replacing it); return the rows written."""
+    """Write ``df`` as a CSV folder with a header (replacing it); return the rows written.
+
+    Text keeps its surrounding blanks and doubles embedded quotes, so
+    ``sources.csv_files.load_csv`` reads the files back unchanged.
+    """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("header", True).csv(path)
+    (
+        observed.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return int(obs.get["rows"])
 
 
