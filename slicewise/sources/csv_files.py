@@ -8,9 +8,8 @@ converted to its declared type with Spark's own casts: a field that holds
 text but does not convert, and a line that does not split into the declared
 number of fields, are kept and marked in ``load_error`` instead of failing
 the load or turning silently into null. An empty field, quoted or not, reads
-as null. Text is otherwise kept as written: the
-reports compare Y/N flags and transaction types without regard to case or
-surrounding blanks.
+as null. Text is otherwise kept as written: the reports compare Y/N flags and
+transaction types without regard to case or surrounding blanks.
 """
 
 from __future__ import annotations
@@ -73,9 +72,9 @@ def load_csv(
     """Rows of one table from CSV files at ``path``, typed by the declared schema.
 
     Adds ``load_error``: null for a clean row, else ``malformed line``,
-    ``blank line`` or the names of the fields whose text did not convert. ``multi_line`` allows line
-    breaks inside quoted fields; it reads each file in one task, so leave it off
-    for large files that do not need it. ``integer_money`` rounds package
+    ``blank line`` or the names of the fields whose text did not convert.
+    ``multi_line`` allows line breaks inside quoted fields; it reads each file
+    in one task, so leave it off for large files that do not need it. ``integer_money`` rounds package
     prices and hourly rates to whole units, as the source database did.
     """
     columns = table_columns(table)
