@@ -369,5 +369,10 @@ def cohort_value(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_value(_lines(_t(spark, root)))
 
 
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cohorts.cohort_revenue(_lines(t), t.menu_items)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_retention(_lines(_t(spark, root)))

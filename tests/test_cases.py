@@ -271,6 +271,21 @@ def test_cohort_value_and_retention(spark):
     assert (r.retention_m12, r.retention_m24) == (100, 0)
 
 
+def test_cohort_revenue_per_customer_rounds_half_away_from_zero(spark):
+    # Two customers in the January 2023 cohort; item "b" is not on the menu.
+    rows = [
+        ("o1", "2023-01-05 10:00:00", "a", 1, "N", 1, None, "s"),
+        ("o2", "2023-01-09 10:00:00", "a", 2, "N", 2, None, "s"),
+        ("o3", "2023-01-09 11:00:00", "b", 5, "N", 2, None, "s"),
+        ("o4", "2024-01-02 10:00:00", "a", 1, "N", 1, None, "s"),
+    ]
+    lines = valid_lines(line_table(spark, rows))
+    r = cohorts.cohort_revenue(lines, menu(spark, [("a", "0.35")])).first()
+    assert (r.cohort, r.customers) == ("2023-01", 2)
+    assert (r.revenue_m0, r.revenue_m12, r.revenue_m24) == (D("1.05"), D("1.40"), D("1.40"))
+    assert (r.per_customer_m0, r.per_customer_m12) == (D("0.53"), D("0.70"))
+
+
 def test_product_hhi_band_at_the_edge(spark):
     lines = valid_lines(line_table(spark, [(f"o{i}", "2025-01-06 12:00:00", i, 1, "Y", 5, 9, "s") for i in "abcd"]))
     r = executive.product_hhi(lines, menu(spark, [(i, "10.00") for i in "abcd"])).first()
