@@ -74,8 +74,9 @@ def load_csv(
     Adds ``load_error``: null for a clean row, else ``malformed line``,
     ``blank line`` or the names of the fields whose text did not convert.
     ``multi_line`` allows line breaks inside quoted fields; it reads each file
-    in one task, so leave it off for large files that do not need it. ``integer_money`` rounds package
-    prices and hourly rates to whole units, as the source database did.
+    in one task, so leave it off for large files that do not need it.
+    ``integer_money`` rounds package prices and hourly rates to whole units,
+    as the source database did.
     """
     columns = table_columns(table)
     types = _declared_types(table)
