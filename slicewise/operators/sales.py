@@ -74,17 +74,31 @@ LOCATION = ["latitude", "longitude", "postal_fsa", "city"]
 
 
 def regional_sales(lines: DataFrame, menu_items: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Exact sales per delivery location and postal area."""
-    sales = _located(priced_lines(lines, menu_items), addresses)
-    return sales.groupBy(*LOCATION).agg(F.sum("revenue").cast("decimal(38,2)").alias("sales"))
+    """Exact sales per delivery location and postal area.
+
+    Sales are summed per address before the address join, so the join sees
+    one row per address however many lines a busy address carries.
+    """
+    per_address = (
+        priced_lines(lines, menu_items)
+        .groupBy("add_id")
+        .agg(F.sum("revenue").cast("decimal(38,4)").alias("_revenue"))
+    )
+    sales = _located(per_address, addresses)
+    return sales.groupBy(*LOCATION).agg(F.sum("_revenue").cast("decimal(38,2)").alias("sales"))
 
 
 def regional_fulfilment(lines: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Distinct orders per location, split into delivery and pick-up."""
-    located = _located(lines, addresses).withColumn(
-        "fulfilment",
-        F.when(norm_flag("delivery") == "Y", F.lit("DELIVERY")).otherwise(F.lit("PICKUP")),
-    )
-    return located.groupBy(*LOCATION, "fulfilment").agg(
-        F.count_distinct("order_id").cast("bigint").alias("orders")
+    """Distinct orders per location, split into delivery and pick-up.
+
+    Lines are first reduced to distinct (address, fulfilment, order) rows, so
+    only those cross the address join; an address maps to one location, so
+    counting distinct orders afterwards gives the same answer.
+    """
+    fulfilment = F.when(norm_flag("delivery") == "Y", F.lit("DELIVERY")).otherwise(F.lit("PICKUP"))
+    orders = lines.select("add_id", fulfilment.alias("fulfilment"), "order_id").distinct()
+    return (
+        _located(orders, addresses)
+        .groupBy(*LOCATION, "fulfilment")
+        .agg(F.count_distinct("order_id").cast("bigint").alias("orders"))
     )
