@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.exprs import norm_flag, round_div
 from slicewise.operators.recent import calendar_window_start
+from slicewise.operators.sequence import previous_value
 
 PO = "PURCHASE_ORDER"
 RECEIPT = "PURCHASE_RECEIPT"
@@ -105,16 +106,24 @@ def contract_slippage(reliability: DataFrame, supplier_contracts: DataFrame) ->
 
 
 def purchase_order_bursts(stock_moves: DataFrame) -> DataFrame:
-    """Each PO with the ingredient's latest receipt (any supplier) dated strictly before it."""
+    """Each PO with the ingredient's latest receipt (any supplier) dated strictly before it.
+
+    The log is first reduced to one row per (ingredient, day) saying whether a
+    receipt arrived that day; the running ``max`` over earlier days runs on
+    that table, whose size per ingredient is bounded by the calendar, and is
+    joined back to the POs of each day.
+    """
     moves = clean_moves(stock_moves).where(F.col("move_type").isin(PO, RECEIPT))
-    earlier_days = (
-        Window.partitionBy("ing_id")
-        .orderBy(F.unix_date("transaction_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    days = moves.groupBy("ing_id", "transaction_date").agg(
+        F.bool_or(F.col("move_type") == RECEIPT).alias("_has_receipt")
     )
-    last = F.max(F.when(F.col("move_type") == RECEIPT, F.col("transaction_date"))).over(earlier_days)
-    pos = moves.withColumn("last_receipt_date", last).where(
-        (F.col("move_type") == PO) & F.col("last_receipt_date").isNotNull()
+    earlier_days = Window.partitionBy("ing_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("_has_receipt"), F.col("transaction_date"))).over(earlier_days)
+    days = days.select("ing_id", "transaction_date", last.alias("last_receipt_date"))
+    pos = (
+        moves.where(F.col("move_type") == PO)
+        .join(days, ["ing_id", "transaction_date"])
+        .where(F.col("last_receipt_date").isNotNull())
     )
     return pos.select(
         "transaction_id",
@@ -153,8 +162,10 @@ def supplier_switches(stock_moves: DataFrame, months_back: int = 1) -> DataFrame
     moves = clean_moves(stock_moves)
     start = calendar_window_start(moves, "transaction_date", months_back)
     pos = moves.where(F.col("move_type") == PO)
-    order = Window.partitionBy("ing_id").orderBy("transaction_date", "transaction_id")
-    prev = F.lag("supplier_id").over(order)
+    pos = previous_value(
+        pos, ["ing_id"], ["transaction_date", "transaction_id"], "supplier_id", "_prev", F.col("transaction_date")
+    )
+    prev = F.col("_prev")
     pos = pos.withColumn("_switch", prev.isNull() | (prev != F.col("supplier_id")))
     recent = pos.crossJoin(F.broadcast(start)).where(F.col("transaction_date") >= F.col("_start"))
     return recent.groupBy("ing_id", "supplier_id").agg(

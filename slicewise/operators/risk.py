@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.exprs import month_key, round_div, sunday_week_number, sunday_week_start
 from slicewise.operators.procurement import PO, clean_moves
 from slicewise.operators.recent import calendar_window_start, latest, rolling_window_start
+from slicewise.operators.sequence import previous_value
 
 
 def _by_ing() -> Window:
@@ -103,9 +104,11 @@ def reorder_instability(
     """Grade recent ordering regularity per ingredient and month."""
     moves = clean_moves(stock_moves)
     start = calendar_window_start(moves, "transaction_date", months_back)
-    order = Window.partitionBy("ing_id").orderBy("transaction_date", "transaction_id")
     pos = moves.where(F.col("move_type") == PO)
-    pos = pos.withColumn("_gap", F.datediff("transaction_date", F.lag("transaction_date").over(order)))
+    pos = previous_value(
+        pos, ["ing_id"], ["transaction_date", "transaction_id"], "transaction_date", "_prev", F.col("transaction_date")
+    )
+    pos = pos.withColumn("_gap", F.datediff("transaction_date", "_prev"))
     recent = pos.crossJoin(F.broadcast(start)).where(
         F.col("transaction_date").between(F.col("_start"), F.col("_latest"))
     )
