@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.exprs import norm_flag, round_div
 from slicewise.operators.recent import calendar_window_start
-from slicewise.operators.sequence import previous_value
+from slicewise.operators.sequence import later_min, previous_value
 
 PO = "PURCHASE_ORDER"
 RECEIPT = "PURCHASE_RECEIPT"
@@ -31,18 +31,20 @@ def purchase_orders(stock_moves: DataFrame) -> DataFrame:
 def purchase_lead_times(stock_moves: DataFrame) -> DataFrame:
     """Each PO with the date of the next receipt of the same ingredient and supplier.
 
-    "Next" follows (transaction_date, transaction_id) order. Walking the rows
-    backwards, the earliest later receipt is a running ``min`` over the rows
-    already seen, which Spark evaluates in one pass per partition.
+    "Next" follows (transaction_date, transaction_id) order: the earliest
+    receipt date among the later rows. It is found day by day (``later_min``),
+    so a busy ingredient is not sorted in one task.
     """
     moves = clean_moves(stock_moves).where(F.col("move_type").isin(PO, RECEIPT))
-    later = (
-        Window.partitionBy("ing_id", "supplier_id")
-        .orderBy(F.desc("transaction_date"), F.desc("transaction_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    receipt_date = F.min(F.when(F.col("move_type") == RECEIPT, F.col("transaction_date"))).over(later)
-    matched = moves.withColumn("receipt_date", receipt_date).where(F.col("move_type") == PO)
+    moves = moves.withColumn("_receipt", F.when(F.col("move_type") == RECEIPT, F.col("transaction_date")))
+    matched = later_min(
+        moves,
+        ["ing_id", "supplier_id"],
+        ["transaction_date", "transaction_id"],
+        "_receipt",
+        "receipt_date",
+        F.col("transaction_date"),
+    ).where(F.col("move_type") == PO)
     return matched.select(
         "transaction_id",
         "ing_id",

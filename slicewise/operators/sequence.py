@@ -38,3 +38,22 @@ def previous_value(
     joined = df.join(carried, [*key, seg], "left")
     prev = F.when(F.col("_first_in_segment"), F.col("_carried")).otherwise(F.col("_prev_in_segment"))
     return joined.withColumn(out, prev).drop(seg, "_prev_in_segment", "_first_in_segment", "_carried")
+
+
+def later_min(df: DataFrame, key: list[str], order: list[str], value: str, out: str, segment: Column) -> DataFrame:
+    """Adds ``out``: the least ``value`` over the rows after this one within
+    ``key`` in ``order`` order (nulls ignored; null when there is none).
+
+    The least over later rows of the same segment and the least over later
+    segments, taken from the per-segment table, combine into the answer.
+    ``order`` and ``segment`` follow the rules of ``previous_value``.
+    """
+    seg = "_segment"
+    df = df.withColumn(seg, segment)
+    after = Window.partitionBy(*key, seg).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    df = df.withColumn("_later_in_segment", F.min(value).over(after))
+    per_segment = df.groupBy(*key, seg).agg(F.min(value).alias("_segment_min"))
+    later_segments = Window.partitionBy(*key).orderBy(seg).rowsBetween(1, Window.unboundedFollowing)
+    carried = per_segment.select(*key, seg, F.min("_segment_min").over(later_segments).alias("_carried"))
+    joined = df.join(carried, [*key, seg], "left")
+    return joined.withColumn(out, F.least("_later_in_segment", "_carried")).drop(seg, "_later_in_segment", "_carried")
