@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.operators import payroll, procurement, profit, risk
+from slicewise.operators import cohorts, executive, payroll, procurement, profit, risk, sales
+from slicewise.operators.lines import valid_lines
 from slicewise.plans import reports
 from slicewise.sources.storage import job_dir
 from slicewise.sources.tables import Tables
@@ -57,20 +58,29 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out.rstrip("/") if out else job_dir(spark, "exports", name)
 
 
+def _clean_lines(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Clean order lines, written once for a bundle and read back by each of its
+    line reports, so the fact table is scanned and deduplicated once."""
+    return keep_table(spark, valid_lines(t.order_lines), f"{out}/_tables/clean_lines")
+
+
 def sales_overview_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Headline sales reports: orders, sales, units, order value, categories, top items, regions."""
     out = _out(spark, "sales_overview_reports", out)
-    names = [
-        "total_orders",
-        "total_sales",
-        "total_items_sold",
-        "average_order_value",
-        "sales_by_category",
-        "top_selling_items",
-        "regional_sales",
-        "regional_fulfilment",
+    t = Tables(spark, root)
+    lines = _clean_lines(spark, t, out)
+    menu, addresses = t.menu_items, t.addresses
+    plan = [
+        ("total_orders", lambda: sales.total_orders(lines)),
+        ("total_sales", lambda: sales.total_sales(lines, menu)),
+        ("total_items_sold", lambda: sales.total_items_sold(lines)),
+        ("average_order_value", lambda: sales.average_order_value(lines, menu)),
+        ("sales_by_category", lambda: sales.sales_by_category(lines, menu)),
+        ("top_selling_items", lambda: sales.top_selling_items(lines, menu)),
+        ("regional_sales", lambda: sales.regional_sales(lines, menu, addresses)),
+        ("regional_fulfilment", lambda: sales.regional_fulfilment(lines, addresses)),
     ]
-    return _run(spark, out, [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in names])
+    return _run(spark, out, plan)
 
 
 def cost_and_payroll_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -141,21 +151,37 @@ def what_if_mart(spark: SparkSession, root: str, out: str | None = None) -> Data
 def profitability_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Margins, pricing, Pareto, scenarios, discount and cohort reports."""
     out = _out(spark, "profitability_mart", out)
-    abc = keep_table(spark, reports.activity_based_costing(spark, root), f"{out}/_tables/activity_based_costing")
-    plan = [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in [
-        "gross_margin", "monthly_net_margin", "repriced_net_margin", "reprice_catalog"]]
-    plan += [
+    t = Tables(spark, root)
+    lines = _clean_lines(spark, t, out)
+    pay = payroll.daily_payroll(t.rota, t.shifts, t.staff)
+    listed = profit.order_line_economics(lines, t.menu_items, t.recipe_lines, t.ingredients)
+    repriced = profit.order_line_economics(lines, t.menu_items, t.recipe_lines, t.ingredients, profit.PRICE_SCENARIO)
+    abc = keep_table(spark, profit.activity_based_costing(repriced, pay), f"{out}/_tables/activity_based_costing")
+    plan = [
+        ("gross_margin", lambda: profit.gross_margin(listed)),
+        ("monthly_net_margin", lambda: profit.monthly_net_margin(listed, pay)),
+        ("repriced_net_margin", lambda: profit.monthly_net_margin(repriced, pay)),
+        ("reprice_catalog", lambda: profit.reprice_catalog(t.menu_items)),
         ("profit_pareto", lambda: profit.profit_pareto(abc)),
         ("loss_making_items", lambda: profit.loss_making_items(abc)),
         ("profit_scenarios", lambda: profit.profit_scenarios(abc)),
+        ("discount_sensitivity", lambda: profit.discount_sensitivity(repriced, pay, t.menu_items)),
+        ("cohort_value", lambda: cohorts.cohort_value(lines)),
+        ("cohort_retention", lambda: cohorts.cohort_retention(lines)),
     ]
-    plan += [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in [
-        "discount_sensitivity", "cohort_value", "cohort_retention"]]
     return _run(spark, out, plan)
 
 
 def executive_scorecard_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Executive growth, throughput, concentration and momentum reports."""
     out = _out(spark, "executive_scorecard_mart", out)
-    names = ["revenue_growth", "order_throughput", "product_hhi", "supplier_hhi", "business_momentum"]
-    return _run(spark, out, [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in names])
+    t = Tables(spark, root)
+    lines = _clean_lines(spark, t, out)
+    plan = [
+        ("revenue_growth", lambda: executive.revenue_growth(lines, t.menu_items)),
+        ("order_throughput", lambda: executive.order_throughput(lines)),
+        ("product_hhi", lambda: executive.product_hhi(lines, t.menu_items)),
+        ("supplier_hhi", lambda: executive.supplier_hhi(t.stock_moves)),
+        ("business_momentum", lambda: executive.business_momentum(lines, t.menu_items)),
+    ]
+    return _run(spark, out, plan)

@@ -3,13 +3,14 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from slicewise.operators.costing import reorder_flags
 from slicewise.operators.executive import order_throughput
 from slicewise.operators.lines import valid_lines
 from slicewise.operators.prepare import prepare_order_lines
-from slicewise.plans import marts
+from slicewise.plans import marts, reports
 from slicewise.plans.ingest import append_order_batch, load_validated_tables
 from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, read_table
 from slicewise.streaming.order_throughput import current_throughput, run_order_throughput_stream
@@ -157,3 +158,12 @@ def test_stock_alert_stream_appends_each_alert_once(spark, data_dir, scratch):
     expected = reorder_flags(snaps, levels)
     problem = diff(current_alerts(spark, out), expected.columns, [tuple(r) for r in expected.collect()])
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("bundle", ["sales_overview_reports", "executive_scorecard_mart", "profitability_mart"])
+def test_bundles_write_what_the_reports_return(spark, data_dir, scratch, bundle):
+    root = os.path.join(data_dir, "odd")
+    counts = {r.report: r.rows for r in getattr(marts, bundle)(spark, root, scratch).collect()}
+    assert counts
+    for name, rows in counts.items():
+        assert rows == getattr(reports, name)(spark, root).count(), name
