@@ -4,7 +4,7 @@ Menus and adverts have much markup and many links around little text. Every
 element gets a density: its characters per tag, lowered by the share of text and
 tags that belong to links. The element whose children's densities sum highest
 holds the article. Densities on the path from there to the body set a
-threshold: parts below it are left out as noise.
+threshold: blocks of links below it are left out as noise.
 """
 
 from __future__ import annotations
@@ -156,6 +156,11 @@ def _measure(nodes: list[_Node]) -> None:
         node.total += sum(len(x.strip()) for x in node.parts if isinstance(x, str))
 
 
+def _is_links(node: _Node, threshold: float) -> bool:
+    """Whether a block is mostly links, and thinner than the page as a whole."""
+    return 2 * node.link_chars > node.chars and node.density < threshold
+
+
 def _text(root: _Node, threshold: float) -> str:
     """The text of a subtree; blocks are apart, white space is one space."""
     out: list[str] = []
@@ -164,7 +169,7 @@ def _text(root: _Node, threshold: float) -> str:
         part = waiting.pop()
         if isinstance(part, str):
             out.append(part)
-        elif not part.noise and (part is root or part.tag in _INLINE or not part.link_chars or part.density >= threshold):
+        elif not part.noise and (part is root or part.tag in _INLINE or not _is_links(part, threshold)):
             apart = "" if part.tag in _INLINE else "\n"
             waiting += [apart, *reversed(part.parts), apart]
         else:

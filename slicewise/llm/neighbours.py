@@ -35,6 +35,8 @@ class Partitions:
 
     def ranked(self, vectors: np.ndarray) -> np.ndarray:
         """Parts by falling likelihood, one row per vector."""
+        if len(self.offsets) == 1:
+            return np.zeros((len(vectors), 1), np.int64)
         return np.argsort(-(vectors @ self.weights + self.offsets), axis=1, kind="stable")
 
 
