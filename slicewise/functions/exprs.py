@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # The only order-time text form accepted: zero-padded year, month, day, hour,
 # minute and second, with nothing around it.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:

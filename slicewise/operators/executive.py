@@ -70,9 +70,16 @@ def product_risk_exposure(lines: DataFrame, menu_items: DataFrame, m=PRICE_SCENA
 
 
 def product_hhi(lines: DataFrame, menu_items: DataFrame, m=PRICE_SCENARIO, bands=(1500, 2500)) -> DataFrame:
-    """Revenue concentration over items, computed exactly as ``10000 x sum(rev^2) / total^2``."""
-    items = _item_revenue(lines, menu_items, m)
-    u = _as_units("revenue")
+    """Revenue concentration over items, as ``10000 x sum(rev^2) / total^2``.
+
+    Exact while the total has up to 15 digits in 1/10000 units. Larger revenue
+    is counted in larger units, so that its square still fits a decimal.
+    """
+    items = _item_revenue(lines, menu_items, m).withColumn("_units", _as_units("revenue"))
+    total = F.sum("_units").over(Window.partitionBy()).cast("decimal(38,0)")
+    items = items.withColumn("_digits", F.length(total.cast("string")))
+    unit = F.rpad(F.lit("1"), F.greatest(F.col("_digits") - 14, F.lit(1)), F.lit("0")).cast("decimal(38,0)")
+    u = F.floor(F.col("_units") / unit).cast("decimal(17,0)")
     agg = items.agg(
         F.sum(u * u).cast("decimal(38,0)").alias("_sq"),
         F.sum(u).cast("decimal(38,0)").alias("_tot"),

@@ -17,21 +17,27 @@ from slicewise.functions.exprs import order_time_ok
 LINE_KEY = ["order_id", "item_id"]
 
 
-def valid_lines(order_lines: DataFrame) -> DataFrame:
+def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with a readable order time.
 
-    Adds ``order_ts`` (timestamp_ntz) and ``order_date``. Rows that repeat a
-    line key are copies of one line (the table guarantees it), so the key alone
-    is deduplicated; only the columns a report uses travel through the shuffle.
+    Replaces ``created_at`` by ``order_ts`` (timestamp_ntz) and ``order_date``.
+    Rows that repeat a line key are copies of one line (the table guarantees
+    it), so the key alone is deduplicated; only the columns a report uses travel
+    through the shuffle. ``first_year``, a table with one row and column, drops
+    the lines of earlier years before that shuffle.
     """
     # Rows that pass the filter hold a valid time, so the cast below cannot
     # yield null; the check is not evaluated a second time.
-    return (
+    # The time is parsed first: rows without text columns are deduplicated by
+    # hash, others are sorted on both sides of the shuffle.
+    timed = (
         order_lines.where(order_time_ok("created_at"))
-        .dropDuplicates(LINE_KEY)
         .withColumn("order_ts", F.col("created_at").try_cast("timestamp_ntz"))
-        .withColumn("order_date", F.to_date("order_ts"))
+        .drop("created_at")
     )
+    if first_year is not None:
+        timed = timed.where(F.year("order_ts") >= first_year.scalar())
+    return timed.dropDuplicates(LINE_KEY).withColumn("order_date", F.to_date("order_ts"))
 
 
 def priced_lines(lines: DataFrame, menu_items: DataFrame, m: Decimal | str | float = 1) -> DataFrame:

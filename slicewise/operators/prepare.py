@@ -35,6 +35,15 @@ def number_orders(baskets: DataFrame, width: int = 5, time_col: str = "order_tim
     )
 
 
+def assign_shift_by_cutoff(
+    orders: DataFrame, before: str, after: str, cutoff: int = 16 * 3600, time_col: str = "order_time"
+) -> DataFrame:
+    """Add ``shift_id`` without a shift table: ``before`` until ``cutoff`` seconds after midnight, then ``after``."""
+    t = F.col(time_col)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return orders.withColumn("shift_id", F.when(seconds < cutoff, F.lit(before)).when(t.isNotNull(), F.lit(after)))
+
+
 def assign_shift(orders: DataFrame, shifts: DataFrame, time_col: str = "order_time") -> DataFrame:
     """Add ``shift_id``: the shift on the order's weekday with start <= time of day < end.
 

@@ -71,24 +71,26 @@ def reprice_catalog(menu_items: DataFrame, m=PRICE_SCENARIO) -> DataFrame:
     )
 
 
-def activity_based_costing(economics: DataFrame, payroll: DataFrame, from_year=None) -> DataFrame:
+def activity_based_costing(
+    economics: DataFrame, payroll: DataFrame, from_year=None, weight_scale: int | None = 2
+) -> DataFrame:
     """Daily profit per item after cost and a revenue-weighted share of the day's wages.
 
     ``economics`` is normally priced at the 1.70 scenario. ``from_year``
-    defaults to the latest payroll year, kept in the plan as a one-row table.
+    defaults to the latest payroll year. Shares of revenue are rounded to
+    ``weight_scale`` places; with ``None`` they keep 12, so that items with a
+    tiny share still carry their part of the wages.
     """
-    if from_year is None:
-        start = latest_payroll_year(payroll).select(F.col("year").alias("_from"))
-    else:
-        start = economics.sparkSession.range(1).select(F.lit(int(from_year)).alias("_from"))
+    start = latest_payroll_year(payroll).scalar() if from_year is None else F.lit(int(from_year))
     day_item = (
-        economics.join(F.broadcast(start), F.year("order_date") >= F.col("_from"))
+        economics.where(F.year("order_date") >= start)
         .groupBy("order_date", "item_id")
         .agg(F.sum("revenue").cast("decimal(38,4)").alias("_rev"), F.sum("cost").cast("decimal(38,2)").alias("_cost"))
     )
     day_item = day_item.join(daily_wages(payroll), "order_date")
     day_rev = F.sum("_rev").over(Window.partitionBy("order_date"))
-    day_item = day_item.withColumn("weight", round_div("_rev", day_rev, 2, scale=4).cast("decimal(5,2)"))
+    places = 12 if weight_scale is None else weight_scale
+    day_item = day_item.withColumn("weight", round_div("_rev", day_rev, places, scale=4).cast(f"decimal({places + 3},{places})"))
     revenue = F.round("_rev", 2).cast("decimal(38,2)")
     cost = F.round("_cost", 0).cast("bigint")
     labour = (F.col("weight") * F.round("day_wages", 0)).cast("decimal(38,2)")

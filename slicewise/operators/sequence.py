@@ -50,10 +50,13 @@ def later_min(df: DataFrame, key: list[str], order: list[str], value: str, out:
     """
     seg = "_segment"
     df = df.withColumn(seg, segment)
-    after = Window.partitionBy(*key, seg).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    # Later rows come first in falling order: a frame that starts at the first row
+    # grows with each row, one that ends at the last row is computed anew for each.
+    after = Window.partitionBy(*key, seg).orderBy(*[F.desc(c) for c in order])
+    after = after.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_later_in_segment", F.min(value).over(after))
     per_segment = df.groupBy(*key, seg).agg(F.min(value).alias("_segment_min"))
-    later_segments = Window.partitionBy(*key).orderBy(seg).rowsBetween(1, Window.unboundedFollowing)
+    later_segments = Window.partitionBy(*key).orderBy(F.desc(seg)).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_segment.select(*key, seg, F.min("_segment_min").over(later_segments).alias("_carried"))
     joined = df.join(carried, [*key, seg], "left")
     return joined.withColumn(out, F.least("_later_in_segment", "_carried")).drop(seg, "_later_in_segment", "_carried")

@@ -72,9 +72,14 @@ def price_inflation_impact(
     c = F.col("consumption").cast("decimal(19,0)")
     base = c * u9
     inflated_num = (c * F.col("ing_price") * F.lit(factor)).cast("decimal(38,4)")
-    # inflated - base = (c * price * factor - c * u9 * weight) / weight, exact at 9 places
+    # inflated - base = (c * price * factor - c * weight * u9) / weight. Both sides are
+    # whole billionths before they are subtracted, since Spark cuts decimal places there.
+    billion = F.lit(Decimal(10**9))
     c_w = (c * F.col("ing_weight")).cast("decimal(19,0)")
-    increase_num = (inflated_num - c_w * u9).cast("decimal(38,9)")
+    inflated_units = (inflated_num.cast("decimal(27,4)") * billion).cast("decimal(38,0)")
+    base_units = (c_w * (u9 * billion).cast("decimal(18,0)")).cast("decimal(38,0)")
+    increase_units = (inflated_units - base_units).cast("decimal(38,0)")
+    weight_units = F.col("ing_weight").cast("decimal(10,0)") * billion
     out = joined.select(
         F.col("year").cast("int").alias("year"),
         "ing_id",
@@ -82,6 +87,6 @@ def price_inflation_impact(
         "consumption",
         F.round(base, 4).cast("decimal(38,4)").alias("base_cost"),
         round_div(inflated_num, "ing_weight", 6, scale=4).cast("decimal(38,6)").alias("inflated_cost"),
-        round_div(increase_num, "ing_weight", 6, scale=9).cast("decimal(38,6)").alias("cost_increase"),
+        round_div(increase_units, weight_units, 6).cast("decimal(38,6)").alias("cost_increase"),
     )
     return out.orderBy(F.desc("cost_increase"), "ing_id")

@@ -301,12 +301,14 @@ def price_inflation_impact(spark: SparkSession, root: str) -> DataFrame:
 # -- profitability ----------------------------------------------------------
 
 
-def _economics(t: Tables, m=1) -> DataFrame:
-    return profit.order_line_economics(_lines(t), t.menu_items, t.recipe_lines, t.ingredients, m)
+def _economics(t: Tables, m=1, first_year: DataFrame | None = None) -> DataFrame:
+    return profit.order_line_economics(valid_lines(t.order_lines, first_year), t.menu_items, t.recipe_lines, t.ingredients, m)
 
 
 def _abc(t: Tables) -> DataFrame:
-    return profit.activity_based_costing(_economics(t, profit.PRICE_SCENARIO), _payroll(t))
+    pay = _payroll(t)
+    economics = _economics(t, profit.PRICE_SCENARIO, payroll.latest_payroll_year(pay))
+    return profit.activity_based_costing(economics, pay)
 
 
 def order_line_economics(spark: SparkSession, root: str) -> DataFrame:

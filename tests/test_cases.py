@@ -32,6 +32,8 @@ def test_order_time_validity(spark):
         ("2023-01-01 24:00:00", False),
         (" 2023-01-01 10:00:00", False),
         ("2023-01-01 10:00:00 ", False),
+        ("2023-01-01 10:00:00\r", False),
+        ("2023-01-01 10:00:00\n", False),
         ("31/10/2023 18:40", False),
         ("", False),
         (None, False),
@@ -292,6 +294,34 @@ def test_product_hhi_band_at_the_edge(spark):
     assert (r.hhi, r.band) == (2500, "MODERATE")
 
 
+def test_product_hhi_of_very_large_revenue(spark):
+    data = [(f"o{i}{k}", "2025-01-06 12:00:00", i, 2_000_000_000, "Y", 5, 9, "s") for i in "abcd" for k in range(15)]
+    lines = valid_lines(line_table(spark, data))
+    r = executive.product_hhi(lines, menu(spark, [(i, "9999999.00") for i in "abcd"])).first()
+    assert (r.hhi, r.band) == (2500, "MODERATE")
+
+
+def test_price_inflation_keeps_the_last_digit_for_small_packages(spark):
+    from slicewise.operators import whatif
+
+    lines = valid_lines(line_table(spark, [("o1", "2025-01-06 12:00:00", "a", 4_153_464, "Y", 5, 9, "s")]))
+    recipe = spark.createDataFrame([(1, "S-a", "g", 1, "g")], TABLE_SCHEMAS["recipe_lines"])
+    foods = spark.createDataFrame([("g", "Made-up", 12, "g", D("10.81"))], TABLE_SCHEMAS["ingredients"])
+    r = whatif.price_inflation_impact(lines, menu(spark, [("a", "1")]), recipe, foods).first()
+    assert r.cost_increase == D("561236.824384")
+
+
+def test_labour_weights_can_stay_unrounded(spark):
+    economics = spark.createDataFrame(
+        [(d(2025, 1, 6), "big", D("999"), D("0")), (d(2025, 1, 6), "tiny", D("1"), D("0"))],
+        "order_date date, item_id string, revenue decimal(38,4), cost decimal(38,2)",
+    )
+    pay = _payroll(spark, [(9 * 3600, 17 * 3600)]).withColumn("date", F.lit(d(2025, 1, 6)))
+    rounded = profit.activity_based_costing(economics, pay, from_year=2025).where("item_id = 'tiny'").first()
+    exact = profit.activity_based_costing(economics, pay, 2025, weight_scale=None).where("item_id = 'tiny'").first()
+    assert (rounded.weight, exact.weight) == (0, D("0.001"))
+
+
 def test_momentum_just_below_the_a_grade(spark):
     data = [("o1", "2025-01-06 12:00:00", "a", 800, "Y", 5, 9, "s"), ("o2", "2025-02-06 12:00:00", "a", 1099, "Y", 5, 9, "s")]
     r = executive.business_momentum(valid_lines(line_table(spark, data)), menu(spark, [("a", "1.00")]), m=1).first()

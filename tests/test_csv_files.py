@@ -22,20 +22,20 @@ def test_menu_file_with_mark_mixed_line_ends_and_quotes(spark, scratch):
         scratch,
         "menu.csv",
         b"\xef\xbb\xbfitem_id,sku,item_name,item_cat,item_size,item_cat\r\n"
-        b'it001,A-REG,"Mediterraneo, hot",Flatbread Pizza,Regular,17.99\n'
-        b'it002,A-LAR,"Say ""hi""",Flatbread Pizza,Large,21.99\r\n'
-        b"it003,B-REG,Plain,Pizza,Regular,abc\n"
-        b"it004,short\n"
+        b'x77,ZZ-1,"Lamp, green",Testware,Tiny,3.05\n'
+        b'x78,ZZ-2,"Say ""hi""",Testware,Huge,6.40\r\n'
+        b"x79,ZZ-3,Plain,Testware,Tiny,abc\n"
+        b"x80,short\n"
         b",,,,,\n",
     )
     rows = {r.item_id: r for r in load_csv(spark, path, "menu_items").collect()}
-    assert rows["it001"].item_name == "Mediterraneo, hot"
-    assert str(rows["it001"].item_price) == "17.99"
-    assert rows["it002"].item_name == 'Say "hi"'
-    assert rows["it001"].load_error is None and rows["it002"].load_error is None
-    assert rows["it003"].item_price is None
-    assert rows["it003"].load_error == "bad value in item_price"
-    assert rows["it004"].load_error == "malformed line"
+    assert rows["x77"].item_name == "Lamp, green"
+    assert str(rows["x77"].item_price) == "3.05"
+    assert rows["x78"].item_name == 'Say "hi"'
+    assert rows["x77"].load_error is None and rows["x78"].load_error is None
+    assert rows["x79"].item_price is None
+    assert rows["x79"].load_error == "bad value in item_price"
+    assert rows["x80"].load_error == "malformed line"
     assert rows[None].load_error == "blank line"
     summary = load_summary({"menu_items": load_csv(spark, path, "menu_items")}).collect()
     assert [(r.table_name, r.rows_loaded, r.rows_rejected) for r in summary] == [("menu_items", 2, 3)]
@@ -46,16 +46,16 @@ def test_shift_clock_times_become_seconds(spark, scratch):
         scratch,
         "shifts.csv",
         b"shift_id,day_of_week,start_time,end_time\n"
-        b"sh0001,Thursday,8:00:00,16:00:00\n"
-        b"sh0002,Thursday,16:00:00,0:00:00\n"
-        b"sh0003,Friday,22:30,24:00:00\n"
-        b"sh0004,Friday,25:00:00,1:00:00\n",
+        b"t1,Sunday,6:15:00,11:45:00\n"
+        b"t2,Sunday,19:05:00,0:00:00\n"
+        b"t3,Monday,22:30,24:00:00\n"
+        b"t4,Monday,25:00:00,1:00:00\n",
     )
     got = {r.shift_id: (r.start_time, r.end_time, r.load_error) for r in load_csv(spark, path, "shifts").collect()}
-    assert got["sh0001"] == (28800, 57600, None)
-    assert got["sh0002"] == (57600, 0, None)
-    assert got["sh0003"] == (81000, 0, None)
-    assert got["sh0004"] == (None, 3600, "bad value in start_time")
+    assert got["t1"] == (22500, 42300, None)
+    assert got["t2"] == (68700, 0, None)
+    assert got["t3"] == (81000, 0, None)
+    assert got["t4"] == (None, 3600, "bad value in start_time")
 
 
 def test_integer_money_rounds_half_away_from_zero(spark, scratch):
@@ -76,9 +76,9 @@ def test_export_and_load_are_inverse(spark, scratch):
     # Made-up order lines with blanks, quotes, commas and a line break in text.
     lines = spark.createDataFrame(
         [
-            ("ORD_1", "2024-01-02 10:00:00", "it001", 2, " Y", 7, 7, "sh0001"),
-            ("ORD_2", 'bad "time", really', "it002", 1, "n\nx", 8, None, "sh0002"),
-            ("ORD_3", None, "it003", None, None, None, None, None),
+            ("ORD_1", "2024-01-02 10:00:00", "x77", 2, " Y", 7, 7, "sh0001"),
+            ("ORD_2", 'bad "time", really', "x78", 1, "n\nx", 8, None, "sh0002"),
+            ("ORD_3", None, "x79", None, None, None, None, None),
         ],
         "order_id string, created_at string, item_id string, quantity int, delivery string, "
         "cust_id bigint, add_id bigint, shift_id string",

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from slicewise.operators.costing import reorder_flags
 from slicewise.operators.executive import order_throughput
 from slicewise.operators.lines import valid_lines
-from slicewise.operators.prepare import prepare_order_lines
+from slicewise.operators.prepare import assign_shift_by_cutoff, prepare_order_lines
 from slicewise.plans import marts, reports
-from slicewise.plans.ingest import append_order_batch, load_validated_tables
+from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables
 from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, read_table
 from slicewise.streaming.order_throughput import current_throughput, run_order_throughput_stream
 from slicewise.streaming.stock_alerts import current_alerts, run_stock_alert_stream
@@ -42,6 +42,22 @@ def test_validated_load_is_consistent_and_repeatable(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/audit").count() == 2 * len(TABLE_NAMES)
 
 
+def test_a_bad_copy_does_not_take_the_key_of_a_good_one(spark):
+    row = ("o1", "2025-01-06 12:00:00", "a", 1, "Y", 5, None, "s")
+    staged = spark.createDataFrame([row, (row[0], None, *row[2:])], TABLE_SCHEMAS["order_lines"])
+    ids = lambda name, value: spark.createDataFrame([(value,)], f"{name} string")
+    parents = {"menu_items": ids("item_id", "a"), "shifts": ids("shift_id", "s")}
+    parents["addresses"] = spark.createDataFrame([(9,)], "add_id bigint")
+    got = {(r.created_at, r.failed_check) for r in check_rows(staged, "order_lines", parents).collect()}
+    assert got == {(row[1], None), (None, "bad_order_time")}
+
+
+def test_shift_by_cutoff(spark):
+    times = spark.sql("select timestamp_ntz'2025-01-06 15:59:59' as order_time union all select timestamp_ntz'2025-01-06 16:00:00'")
+    assert {r.shift_id for r in assign_shift_by_cutoff(times.limit(1), "early", "late").collect()} == {"early"}
+    assert sorted(r.shift_id for r in assign_shift_by_cutoff(times, "early", "late").collect()) == ["early", "late"]
+
+
 def test_batch_append_inserts_only_new_keys_and_is_repeatable(spark, scratch):
     schema = TABLE_SCHEMAS["order_lines"]
     old = [("o1", "2025-01-01 10:00:00", "a", 1, "Y", 1, None, "s1"), ("o2", "2025-01-02 10:00:00", "a", 2, "N", 2, 5, "s1")]
