@@ -58,7 +58,7 @@ def _fold(result_dir: str):
             delta = delta.unionByName(previous).groupBy("order_date").agg(
                 F.sum("orders").cast("bigint").alias("orders"), F.sum("lines").cast("bigint").alias("lines")
             )
-        delta.coalesce(1).write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
+        delta.repartition(1).write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     return fold
 
