@@ -23,11 +23,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dec(value: str | int | Decimal) -> Column:
-    """A decimal literal that keeps its exact digits."""
-    return F.lit(Decimal(str(value)))
-
-
 def _unscaled(c: Column, scale: int) -> Column:
     """``c * 10^scale`` as an integral decimal(38,0)."""
     if scale:
@@ -66,11 +61,6 @@ def round_div(n: str | Column, d: str | Column, places: int, scale: int = 0) ->
     return F.when(den != 0, out)
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round a decimal or integer column half away from zero (Spark's decimal ``round``)."""
-    return F.round(col(c), places)
-
-
 def unit_cost_9(price: str | Column, weight: str | Column) -> Column:
     """Price of one unit of a package, ``price / weight`` truncated to 9 places.
 
@@ -144,7 +134,3 @@ def sunday_week_number(c: str | Column) -> Column:
 def iso_weekday(c: str | Column) -> Column:
     """Monday 1 to Sunday 7."""
     return (F.weekday(col(c)) + 1).cast("int")
-
-
-def to_double(c: str | Column) -> Column:
-    return col(c).cast("double")

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.operators import cohorts, executive, payroll, procurement, profit, risk, sales
+from slicewise.operators import cohorts, costing, executive, payroll, procurement, profit, risk, sales, whatif
 from slicewise.operators.lines import valid_lines
 from slicewise.plans import reports
 from slicewise.sources.storage import job_dir
@@ -86,11 +86,17 @@ def sales_overview_reports(spark: SparkSession, root: str, out: str | None = Non
 def cost_and_payroll_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Recipe cost, ingredient demand, stock position and payroll reports."""
     out = _out(spark, "cost_and_payroll_reports", out)
+    t = Tables(spark, root)
+    lines = _clean_lines(spark, t, out)
     pay = keep_table(spark, reports.daily_payroll(spark, root), f"{out}/_tables/daily_payroll")
     plan = [
-        (n, lambda n=n: getattr(reports, n)(spark, root))
-        for n in ["ingredient_consumption", "procurement_demand_cost", "recipe_cost", "stock_remaining", "reorder_flags"]
+        ("ingredient_consumption", lambda: costing.ingredient_consumption(lines, t.menu_items, t.recipe_lines)),
+        (
+            "procurement_demand_cost",
+            lambda: costing.procurement_demand_cost(lines, t.menu_items, t.recipe_lines, t.ingredients),
+        ),
     ]
+    plan += [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in ["recipe_cost", "stock_remaining", "reorder_flags"]]
     plan += [
         ("daily_payroll", lambda: pay),
         ("weekly_payroll", lambda: payroll.weekly_payroll(pay)),
@@ -144,7 +150,15 @@ def procurement_mart(spark: SparkSession, root: str, out: str | None = None) ->
 def what_if_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Demand shock and price inflation scenarios."""
     out = _out(spark, "what_if_mart", out)
-    plan = [(n, lambda n=n: getattr(reports, n)(spark, root)) for n in ["demand_shock", "price_inflation_impact"]]
+    t = Tables(spark, root)
+    lines = _clean_lines(spark, t, out)
+    plan = [
+        ("demand_shock", lambda: whatif.demand_shock(lines, t.menu_items, t.recipe_lines)),
+        (
+            "price_inflation_impact",
+            lambda: whatif.price_inflation_impact(lines, t.menu_items, t.recipe_lines, t.ingredients),
+        ),
+    ]
     return _run(spark, out, plan)
 
 

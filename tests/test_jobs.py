@@ -176,7 +176,25 @@ def test_stock_alert_stream_appends_each_alert_once(spark, data_dir, scratch):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("bundle", ["sales_overview_reports", "executive_scorecard_mart", "profitability_mart"])
+def test_nulls_are_exported_as_empty_fields(spark, scratch):
+    # Every part file has a header, so the row is kept in one part.
+    marts.export_csv(spark.createDataFrame([(1, None, 2)], "a int, b string, c int").coalesce(1), scratch)
+    assert [r.value for r in spark.read.text(scratch).collect()] == ["a,b,c", "1,,2"]
+
+
+@pytest.mark.parametrize(
+    "bundle",
+    [
+        "sales_overview_reports",
+        "cost_and_payroll_reports",
+        "inventory_operations_mart",
+        "inventory_risk_mart",
+        "procurement_mart",
+        "what_if_mart",
+        "executive_scorecard_mart",
+        "profitability_mart",
+    ],
+)
 def test_bundles_write_what_the_reports_return(spark, data_dir, scratch, bundle):
     root = os.path.join(data_dir, "odd")
     counts = {r.report: r.rows for r in getattr(marts, bundle)(spark, root, scratch).collect()}
