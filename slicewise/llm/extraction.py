@@ -3,8 +3,10 @@
 Menus and adverts have much markup and many links around little text. Every
 element gets a density: its characters per tag, lowered by the share of text and
 tags that belong to links. The element whose children's densities sum highest
-holds the article. Densities on the path from there to the body set a
-threshold: blocks of links below it are left out as noise.
+is the heart of the article. The lowest density on the path from there to the body,
+that of a page with all its menus, is the threshold: every block at or above it
+belongs to the article, so its text may be spread over several sections. What lies
+between two such blocks belongs to it too, except noise and thin blocks of links.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ _INLINE = set(
 )
 _NOISE = set("nav footer aside form button select dialog menu head title svg canvas object audio video".split())
 _ARTICLE = set("article main".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CLOSES_PARAGRAPH = set(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
     "nav ol p pre section table ul".split()
@@ -118,13 +121,13 @@ def _tree(html: str) -> _Node:
     return root
 
 
-def _in_order(root: _Node) -> list[_Node]:
-    """All elements that are not noise, parents first."""
+def _in_order(root: _Node, noise: bool = False) -> list[_Node]:
+    """All elements in page order, parents first; those that are noise only if asked for."""
     found, waiting = [], [root]
     while waiting:
         node = waiting.pop()
         found.append(node)
-        waiting += [x for x in reversed(node.parts) if isinstance(x, _Node) and not x.noise]
+        waiting += [x for x in reversed(node.parts) if isinstance(x, _Node) and (noise or not x.noise)]
     return found
 
 
@@ -135,7 +138,7 @@ def _measure(nodes: list[_Node]) -> None:
         for part in node.parts:
             if isinstance(part, str):
                 node.chars += len(part.strip())
-            elif not part.noise:
+            else:
                 node.chars += part.chars
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
@@ -161,12 +164,52 @@ def _is_links(node: _Node, threshold: float) -> bool:
     return 2 * node.link_chars > node.chars and node.density < threshold
 
 
-def _text(root: _Node, threshold: float) -> str:
-    """The text of a subtree; blocks are apart, white space is one space."""
+def _article(nodes: list[_Node]) -> tuple[_Node, _Node, float]:
+    """The first and the last block of the article, and the threshold; `nodes` are those that are not noise."""
+    best = max(nodes, key=lambda n: n.total)
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(n.density for n in path)
+    # An element that is marked as the article has short lines, such as its author, that belong to it.
+    heart = next((n for n in reversed(path) if n.tag in _ARTICLE), best)
+    while heart.parent and heart.tag in _INLINE | _HEADINGS | {"p", "li"}:
+        heart = heart.parent
+    above, done, blocks = set(path[path.index(heart) + 1 :]), set(), []
+    for i, node in enumerate(nodes):
+        if node.parent in done:
+            done.add(node)
+        elif node is heart or node not in above and node.tag not in _INLINE and node.chars and node.density >= threshold:
+            blocks.append(i)
+            done.add(node)
+        elif node not in above and _is_links(node, threshold):
+            done.add(node)
+    # Headings before the first block are its own, also with a line such as the date between.
+    first, around = blocks[0], set()
+    node = nodes[first]
+    while node:
+        around.add(node)
+        node = node.parent
+    for i in range(first - 1, -1, -1):
+        if nodes[i].tag in _HEADINGS:
+            first = i
+        elif nodes[i] not in around and nodes[i].tag not in _INLINE | {"p"}:
+            break
+    return nodes[first], nodes[blocks[-1]], threshold
+
+
+def _text(root: _Node, first: _Node, last: _Node, threshold: float) -> str:
+    """The text from one block to the end of another; blocks are apart, white space is one space."""
     out: list[str] = []
-    waiting: list[_Node | str] = [root]
+    waiting: list[_Node | str | None] = [root]
     while waiting:
         part = waiting.pop()
+        if part is None:
+            break
+        if part is first:
+            out.clear()
+        if part is last:
+            waiting.append(None)
         if isinstance(part, str):
             out.append(part)
         elif not part.noise and (part is root or part.tag in _INLINE or not _is_links(part, threshold)):
@@ -181,19 +224,9 @@ def main_text(html: str | None) -> str:
     """The article of a page without menus, adverts, notices, forms and comments; empty if there is none."""
     if not html:
         return ""
-    nodes = _in_order(_tree(html))
-    _measure(nodes)
-    best = max(nodes, key=lambda n: n.total)
-    path, node = [], best
-    while node:
-        path.append(node)
-        node = node.parent
-    # The lowest density between the article and the body is that of a page with all its noise.
-    threshold = min(n.density for n in path)
-    article = next((n for n in reversed(path) if n.tag in _ARTICLE), best)
-    while article.parent and article.tag in _INLINE | {"p", "li", "h1", "h2", "h3"}:
-        article = article.parent
-    return _text(article, threshold)
+    root = _tree(html)
+    _measure(_in_order(root, noise=True))
+    return _text(root, *_article(_in_order(root)))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -127,6 +127,16 @@ def test_article_without_its_surroundings(spark):
     assert [r.main_text for r in got] == ["", "", "<p", "deep"]
 
 
+def test_article_spread_over_sections():
+    menu = "<ul>" + "<li><a href=/x>Some page</a></li>" * 12 + "</ul>"
+    long, short = [[f"{k}{i} " + "plain words " * n for i in range(3)] for k, n in (("a", 25), ("b", 4))]
+    texts = [*long, *short, *long[:2]]
+    parts = ["".join(f"<p>{t}</p>" for t in part) for part in (long, short, long[:2])]
+    for tag in ("section", "div", "article"):
+        page = f"<body>{menu}<h1>Title</h1><p>Monday</p><div>" + menu.join(f"<{tag}>{p}</{tag}>" for p in parts) + f"</div>{menu}<div>Imprint</div>"
+        assert main_text(page) == " ".join(" ".join(["Title", "Monday", *texts]).split())
+
+
 def test_roles_of_unmarked_turns(spark):
     # Invented chats; the marker of the second question is missing.
     text = "User: How far is it?\n\nAssistant: Two miles.\nMaybe three.\n\nHow long?\n\nAssistant: An hour."
