@@ -15,12 +15,13 @@ transaction types without regard to case or surrounding blanks.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, table_columns
+from slicewise.sources.tables import EXPORT_SCHEMAS, TABLE_NAMES, table_columns
 
 CORRUPT = "_corrupt_record"
 
@@ -35,7 +36,7 @@ INTEGER_MONEY = {"ingredients": ("ing_price",), "staff": ("hourly_rate",)}
 
 
 def _declared_types(table: str) -> dict[str, str]:
-    fields = re.split(r",(?![^()]*\))", TABLE_SCHEMAS[table])
+    fields = re.split(r",(?![^()]*\))", EXPORT_SCHEMAS[table])
     pairs = (field.strip().split(" ", 1) for field in fields)
     return {name: kind.strip() for name, kind in pairs}
 
@@ -62,6 +63,28 @@ def _convert(table: str, name: str, kind: str, text: Column, integer_money: bool
     return value
 
 
+def _load_error(
+    table: str, raw: Callable[[str], Column], typed: Callable[[str], Column], malformed: Column
+) -> Column:
+    """What is wrong with a row, from its fields as text and as converted; null for a clean row."""
+    columns, types = table_columns(table), _declared_types(table)
+    failed = [
+        F.when(raw(c).isNotNull() & typed(c).isNull(), F.lit(c))
+        for c in columns
+        if types[c] != "string" or c in CLOCK_COLUMNS.get(table, ())
+    ]
+    bad_fields = F.concat_ws(", ", *failed) if failed else F.lit("")
+    # The blank-line check uses every field, so every read parses whole lines
+    # and Spark can compare each line's field count with the schema; a scan
+    # pruned to a few columns would not notice a short line.
+    blank = F.coalesce(*[raw(c) for c in columns]).isNull()
+    return (
+        F.when(malformed, F.lit("malformed line"))
+        .when(blank, F.lit("blank line"))
+        .when(bad_fields != "", F.concat(F.lit("bad value in "), bad_fields))
+    )
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -95,25 +118,13 @@ def load_csv(
         .csv(path)
     )
     typed = [_convert(table, c, types[c], F.col(f"`{c}`"), integer_money).alias(c) for c in columns]
-    failed = [
-        F.when(F.col(f"`{c}`").isNotNull() & F.col(f"_typed_{c}").isNull(), F.lit(c))
-        for c in columns
-        if types[c] != "string" or c in CLOCK_COLUMNS.get(table, ())
-    ]
     staged = raw.select(
         *[F.col(f"`{c}`") for c in columns],
         *[t.alias(f"_typed_{c}") for t, c in zip(typed, columns)],
         F.col(CORRUPT),
     )
-    bad_fields = F.concat_ws(", ", *failed) if failed else F.lit("")
-    # The blank-line check uses every field, so every read parses whole lines
-    # and Spark can compare each line's field count with the schema; a scan
-    # pruned to a few columns would not notice a short line.
-    blank = F.coalesce(*[F.col(f"`{c}`") for c in columns]).isNull()
-    error = (
-        F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line"))
-        .when(blank, F.lit("blank line"))
-        .when(bad_fields != "", F.concat(F.lit("bad value in "), bad_fields))
+    error = _load_error(
+        table, lambda c: F.col(f"`{c}`"), lambda c: F.col(f"_typed_{c}"), F.col(CORRUPT).isNotNull()
     )
     return staged.select(*[F.col(f"_typed_{c}").alias(c) for c in columns], error.alias("load_error"))
 
@@ -145,3 +156,40 @@ def load_summary(loaded: dict[str, DataFrame]) -> DataFrame:
         for table, df in loaded.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def load_records(records: DataFrame, integer_money: bool = False) -> DataFrame:
+    """Typed rows of all tables from the raw records of their export files.
+
+    ``records`` has ``table_name``, ``record_no`` (1 is a file's header) and
+    ``record``, the text of one record, which may span lines. Returns one row per
+    record after the headers: ``table_name``, ``load_error`` as in ``load_csv``
+    (an unclosed quote is a malformed line), and for every table a struct of its
+    name with the typed fields, null on other tables' records. Records are parsed
+    one by one in a single pass, so a large file is spread over tasks.
+    """
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": CORRUPT}
+    line = F.regexp_replace("record", r"\r?\n?\z", "")
+    lines = records.where("record_no > 1").select("table_name", line.alias("line"))
+    raw, typed, errors = [], [], F.when(F.trim(F.coalesce("line", F.lit(""))) == "", F.lit("blank line"))
+    unclosed = F.length(F.regexp_replace("line", '[^"]', "")) % 2 == 1
+    for table in EXPORT_SCHEMAS:
+        columns, types = table_columns(table), _declared_types(table)
+        own = F.col("table_name") == table
+        schema = ", ".join(f"`{c}` string" for c in [*columns, CORRUPT])
+        raw.append(F.when(own, F.from_csv("line", schema, options)).alias(f"_raw_{table}"))
+        fields = [_convert(table, c, types[c], F.col(f"_raw_{table}.{c}"), integer_money).alias(c) for c in columns]
+        typed.append(F.when(own, F.struct(*fields)).alias(table))
+        malformed = unclosed | F.col(f"_raw_{table}.{CORRUPT}").isNotNull()
+        error = _load_error(table, lambda c, t=table: F.col(f"_raw_{t}.{c}"), lambda c, t=table: F.col(f"{t}.{c}"), malformed)
+        errors = errors.when(own, error)
+    staged = lines.select("*", *raw).select("*", *typed)
+    return staged.select("table_name", errors.otherwise("unknown table").alias("load_error"), *EXPORT_SCHEMAS)
+
+
+def record_summary(loaded: DataFrame) -> DataFrame:
+    """Per table of ``load_records``: rows loaded clean and rows marked with a load error."""
+    return loaded.groupBy("table_name").agg(
+        F.count_if(F.col("load_error").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("load_error").isNotNull()).alias("rows_rejected"),
+    )

@@ -52,6 +52,12 @@ TABLE_SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# Every table that export files can hold: names of customers and suppliers come only this way.
+EXPORT_SCHEMAS: dict[str, str] = TABLE_SCHEMAS | {
+    "customers": "cust_id bigint, cust_firstname string, cust_lastname string",
+    "suppliers": "supplier_id string, supplier_name string, specialization string",
+}
+
 # Columns that identify a row of each table.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "order_lines": ("order_id", "item_id"),
@@ -86,7 +92,7 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 
 def table_columns(name: str) -> list[str]:
     """Column names of a table in declared order."""
-    fields = re.split(r",(?![^()]*\))", TABLE_SCHEMAS[name])
+    fields = re.split(r",(?![^()]*\))", EXPORT_SCHEMAS[name])
     return [field.strip().split(" ")[0] for field in fields]
 
 

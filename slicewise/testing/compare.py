@@ -16,7 +16,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "export_records"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

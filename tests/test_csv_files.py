@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from slicewise.plans.marts import export_csv
-from slicewise.sources.csv_files import load_csv, load_summary
+from slicewise.sources.csv_files import load_csv, load_records, load_summary, record_summary
 
 
 def _write(folder, name, data: bytes):
@@ -89,3 +89,35 @@ def test_export_and_load_are_inverse(spark, scratch):
     assert back.where(F.col("load_error").isNotNull()).count() == 0
     back = back.drop("load_error")
     assert lines.exceptAll(back).count() == 0 and back.exceptAll(lines).count() == 0
+
+
+def test_records_of_several_tables_with_faults(spark):
+    # Made-up records for the test, some corrupted on purpose.
+    texts = [
+        ("customers", "\ufeffcust_id,cust_id,name\r", None),
+        ("customers", ' 7 ,"Ann ""Bo""\nLee",Kim\r', None),
+        ("customers", "8,Cy", "malformed line"),
+        ("customers", "8,Cy,Day,x", "malformed line"),
+        ("customers", '8,Cy,"Day', "malformed line"),
+        ("customers", " \r", "blank line"),
+        ("customers", "", "blank line"),
+        ("customers", "eight,Cy,Day", "bad value in cust_id"),
+        ("suppliers", "supplier_id,supplier_name,specialization", None),
+        ("suppliers", 's1,"Hay, Oats",', None),
+        ("shifts", "shift_id,day_of_week,start_time,end_time", None),
+        ("shifts", "t1,Sunday,6:15:00,0:00:00", None),
+        ("shifts", "t2,Sunday,six,0:00:00", "bad value in start_time"),
+    ]
+    rows, number = [], {}
+    for table, text, _ in texts:
+        number[table] = number.get(table, 0) + 1
+        rows.append((table, number[table], text))
+    loaded = load_records(spark.createDataFrame(rows, "table_name string, record_no int, record string"))
+    got = loaded.collect()
+    assert [r.load_error for r in got] == [e for (_, n, _), (_, _, e) in zip(rows, texts) if n > 1]
+    assert tuple(got[0].customers) == (7, 'Ann "Bo"\nLee', "Kim") and got[0].suppliers is None
+    clean = {r.table_name: r for r in got if r.load_error is None}
+    assert tuple(clean["suppliers"].suppliers) == ("s1", "Hay, Oats", None)
+    assert tuple(clean["shifts"].shifts) == ("t1", "Sunday", 22500, 0)
+    counts = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in record_summary(loaded).collect()}
+    assert counts == {"customers": (1, 6), "suppliers": (1, 0), "shifts": (1, 1)}
