@@ -97,6 +97,17 @@ def test_text_probabilities(spark):
     assert got[900].score == pytest.approx(3 * np.log10(20 / 21 / 6) + np.log10(1 / 21), abs=0.5)
 
 
+def test_unseen_words_are_predicted_in_the_kind_of_their_text(spark):
+    rng = random.Random(6)
+    kinds = [["strandi", "strandu", "mellow", "willow"], ["strangi", "strangu", "crypt", "fjord"]]
+    text = lambda k: " ".join(rng.choice(kinds[k]) for _ in range(20))
+    rows = [(i, text(i % 2)) for i in range(400)]
+    rows += [(900 + 2 * k + i, " ".join(kinds[k] * 4 + [word])) for k in (0, 1) for i, word in enumerate(["strandom", "strangom"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r.score for r in score_texts(docs, docs["doc_id"] < 400).where("row.doc_id >= 900").collect()}
+    assert got[900] > got[901] + 0.5 and got[903] > got[902] + 0.5
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((300, 8))
