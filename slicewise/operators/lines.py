@@ -12,29 +12,39 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import order_time_ok
+from slicewise.functions.exprs import norm_flag, order_time_ok
 
 LINE_KEY = ["order_id", "item_id"]
 
 
+def readable_lines(order_lines: DataFrame) -> DataFrame:
+    """Order lines with a readable order time, copies included.
+
+    Replaces ``created_at`` by ``order_ts`` (timestamp_ntz). For reports that count
+    distinct orders or items anyway, so that copies need no step of their own.
+    """
+    # Rows that pass the filter hold a valid time, so the cast below cannot
+    # yield null; the check is not evaluated a second time.
+    timed = order_lines.where(order_time_ok("created_at"))
+    return timed.withColumn("order_ts", F.col("created_at").try_cast("timestamp_ntz")).drop("created_at")
+
+
 def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with a readable order time.
 
-    Replaces ``created_at`` by ``order_ts`` (timestamp_ntz) and ``order_date``.
+    Replaces ``created_at`` by ``order_ts`` (timestamp_ntz) and ``order_date``, and
+    adds ``delivered``, whether the order was delivered rather than picked up.
     Rows that repeat a line key are copies of one line (the table guarantees
     it), so the key alone is deduplicated; only the columns a report uses travel
     through the shuffle. ``first_year``, a table with one row and column, drops
     the lines of earlier years before that shuffle.
     """
-    # Rows that pass the filter hold a valid time, so the cast below cannot
-    # yield null; the check is not evaluated a second time.
-    # The time is parsed first: rows without text columns are deduplicated by
-    # hash, others are sorted on both sides of the shuffle.
-    timed = (
-        order_lines.where(order_time_ok("created_at"))
-        .withColumn("order_ts", F.col("created_at").try_cast("timestamp_ntz"))
-        .drop("created_at")
-    )
+    # Time and delivery are parsed first: rows without text columns are
+    # deduplicated by hash, others are sorted on both sides of the shuffle.
+    delivered = F.coalesce(norm_flag("delivery") == "Y", F.lit(False))
+    timed = readable_lines(order_lines)
+    if "delivery" in timed.columns:
+        timed = timed.withColumn("delivered", delivered)
     if first_year is not None:
         timed = timed.where(F.year("order_ts") >= first_year.scalar())
     return timed.dropDuplicates(LINE_KEY).withColumn("order_date", F.to_date("order_ts"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewise.functions.exprs import valid_order_time
+
 DAY_SECONDS = 86400
 # monotonically_increasing_id keeps the partition index above bit 33.
 _ROW_BITS = 33
@@ -93,3 +95,18 @@ def write_prepared_lines(baskets: DataFrame, shifts: DataFrame, path: str, width
     """Prepare the lines, write them as a Parquet table at ``path`` and read it back."""
     prepare_order_lines(baskets, shifts, width).write.mode("overwrite").parquet(path)
     return baskets.sparkSession.read.parquet(path)
+
+
+def lines_by_cutoff(order_lines: DataFrame, cutoff: int = 16 * 3600, shifts: tuple[str, str] = ("sh0001", "sh0002")) -> DataFrame:
+    """Typed order lines with their time, date and shift, each distinct line once.
+
+    ``shifts`` names the shift before and after ``cutoff``, in seconds after midnight.
+    Lines without a readable order time are left out.
+    """
+    timed = order_lines.withColumn("order_time", valid_order_time("created_at")).where("order_time is not null")
+    return (
+        assign_shift_by_cutoff(timed, *shifts, cutoff=cutoff)
+        .withColumn("order_date", F.to_date("order_time"))
+        .select("order_id", "order_time", "order_date", "item_id", "quantity", "delivery", "cust_id", "add_id", "shift_id")
+        .distinct()
+    )

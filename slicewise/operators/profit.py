@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.exprs import iso_weekday, month_key, round_div
-from slicewise.operators.costing import sku_unit_cost
+from slicewise.operators.costing import sku_unit_cost, units_per_item
 from slicewise.operators.lines import priced_lines
 from slicewise.operators.payroll import daily_wages, latest_payroll_year
 
@@ -27,12 +27,16 @@ def order_line_economics(
     recipe_lines: DataFrame,
     ingredients: DataFrame,
     m=1,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Revenue (``quantity x price x m``) and rounded ingredient cost of every line."""
+    """Revenue (``quantity x price x m``) and rounded ingredient cost of every line.
+
+    ``keep`` names further columns of the lines to pass on.
+    """
     priced = priced_lines(lines, menu_items, m)
     costed = priced.join(sku_unit_cost(recipe_lines, ingredients), "sku")
     cost = F.round(F.col("unit_cost") * F.col("quantity"), 2).cast("decimal(38,2)")
-    return costed.select("order_date", "order_id", "item_id", "quantity", "revenue", cost.alias("cost"))
+    return costed.select("order_date", "order_id", "item_id", "quantity", "revenue", cost.alias("cost"), *keep)
 
 
 def gross_margin(economics: DataFrame) -> DataFrame:
@@ -278,3 +282,56 @@ def food_cost_ratio(abc: DataFrame, threshold=Decimal("0.35")) -> DataFrame:
     return out.where(F.col("_ratio") >= F.lit(threshold)).select(
         "item_id", "avg_daily_cost", "avg_daily_revenue", F.col("_ratio").cast("double").alias("food_cost_ratio")
     )
+
+
+def shift_item_profit(economics: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Profit of every item in each shift of the week, after its unrounded share of the shift's wages.
+
+    ``economics`` carries the lines' ``shift_id``. Lines are summed per date, shift and
+    item first, so the revenue of a worked shift is a window over the menu's items.
+    """
+    wages = payroll.groupBy(F.col("date").alias("order_date"), "shift_id").agg(F.sum("wages").cast("double").alias("wages"))
+    items = economics.groupBy("order_date", "shift_id", "item_id").agg(
+        *[F.sum(c).alias(c) for c in ("quantity", "revenue", "cost")]
+    )
+    total = F.sum("revenue").over(Window.partitionBy("order_date", "shift_id"))
+    shared = items.join(wages, ["order_date", "shift_id"]).withColumn("total", total)
+    share = F.col("revenue").cast("double") / F.col("total").cast("double")
+    labour = F.when(F.col("total") != 0, F.col("wages") * share).otherwise(0.0)
+    # Revenue and cost stay decimals until they are summed.
+    summed = shared.groupBy("shift_id", "item_id").agg(
+        F.sum("quantity").alias("units"), *[F.sum(c).cast("double").alias(c) for c in ("revenue", "cost")], F.sum(labour).alias("labour")
+    )
+    return summed.withColumn("net", F.col("revenue") - F.col("cost") - F.col("labour"))
+
+
+def menu_engineering(lines: DataFrame, menu_items: DataFrame, item_costs: DataFrame, popular=Decimal("0.70")) -> DataFrame:
+    """Class every item by popularity and unit margin within its category.
+
+    ``item_costs`` holds the ingredient costs of one unit (``costing.recipe_cost``); items
+    without any drop out. An item is popular from ``popular`` times the category's mean
+    units on, and profitable from the category's margin per unit sold on. Both are
+    compared as products, without a division.
+    """
+    costs = item_costs.groupBy("item_id").agg(F.sum("cost").alias("_cost"))
+    items = menu_items.join(costs, "item_id").join(units_per_item(lines), "item_id", "left").select(
+        "item_id",
+        "item_name",
+        "item_cat",
+        F.coalesce("units", F.lit(0)).alias("units"),
+        (F.col("item_price") - F.col("_cost")).cast("decimal(18,4)").alias("unit_margin"),
+    )
+    category = Window.partitionBy("item_cat")
+    sold, size = F.sum("units").over(category), F.count(F.lit(1)).over(category)
+    margin = F.sum(F.col("units") * F.col("unit_margin")).over(category)
+    items = items.select("*", sold.alias("_sold"), size.alias("_size"), margin.alias("_margin"))
+    is_popular = F.col("units") * F.col("_size") >= F.col("_sold") * F.lit(Decimal(str(popular)))
+    is_profitable = F.col("unit_margin") * F.col("_sold") >= F.col("_margin")
+    group = (
+        F.when(F.col("_sold") == 0, None)
+        .when(is_popular & is_profitable, "STAR")
+        .when(is_popular, "PLOWHORSE")
+        .when(is_profitable, "PUZZLE")
+        .otherwise("DOG")
+    )
+    return items.select("item_id", "item_name", "item_cat", "units", F.col("unit_margin").cast("decimal(38,4)").alias("unit_margin"), group.alias("class"))

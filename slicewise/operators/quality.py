@@ -134,3 +134,13 @@ def order_join_path_check(
         recipe_lines.select("sku", "ing_id"), "sku"
     )
     return paths.select("item_id", "sku", "ing_id").distinct().orderBy("item_id", "ing_id").limit(limit)
+
+
+def unknown_customers(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers that order lines name but the customer table doesn't hold, with their orders and lines.
+
+    Lines are counted per customer first, so a busy customer adds one row to the comparison.
+    """
+    orders = order_lines.groupBy("cust_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    named = orders.groupBy("cust_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"))
+    return named.join(customers.select("cust_id"), "cust_id", "left_anti")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.exprs import norm_flag, round_div
+from slicewise.functions.exprs import round_div
 from slicewise.operators.lines import priced_lines
 
 
@@ -95,7 +95,7 @@ def regional_fulfilment(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     only those cross the address join; an address maps to one location, so
     counting distinct orders afterwards gives the same answer.
     """
-    fulfilment = F.when(norm_flag("delivery") == "Y", F.lit("DELIVERY")).otherwise(F.lit("PICKUP"))
+    fulfilment = F.when(F.col("delivered"), F.lit("DELIVERY")).otherwise(F.lit("PICKUP"))
     orders = lines.select("add_id", fulfilment.alias("fulfilment"), "order_id").distinct()
     return (
         _located(orders, addresses)

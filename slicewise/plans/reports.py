@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import (
+    baskets,
     cohorts,
     costing,
     executive,
@@ -20,6 +21,8 @@ from slicewise.operators import (
     quality,
     risk,
     sales,
+    staffing,
+    stock_checks,
     whatif,
 )
 from slicewise.operators.lines import valid_lines
@@ -378,3 +381,56 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_retention(_lines(_t(spark, root)))
+
+
+def shift_item_profit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    economics = profit.order_line_economics(
+        _lines(t), t.menu_items, t.recipe_lines, t.ingredients, profit.PRICE_SCENARIO, keep=("shift_id",)
+    )
+    return profit.shift_item_profit(economics, _payroll(t))
+
+
+def menu_engineering(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return profit.menu_engineering(_lines(t), t.menu_items, costing.recipe_cost(t.menu_items, t.recipe_lines, t.ingredients))
+
+
+# -- baskets and customers --------------------------------------------------
+
+
+def item_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.item_affinity(_t(spark, root).order_lines)
+
+
+def customer_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.customer_scores(_lines(t), t.menu_items)
+
+
+# -- stock checks and staffing ----------------------------------------------
+
+
+def stock_discrepancies(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock_checks.stock_discrepancies(t.stock_snapshots, t.stock_moves)
+
+
+def food_usage_variance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock_checks.food_usage_variance(_lines(t), t.menu_items, t.recipe_lines, t.ingredients, t.stock_snapshots)
+
+
+def purchase_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock_checks.purchase_plan(t.stock_snapshots, t.stock_levels, t.ingredients, t.supplier_contracts, t.stock_moves)
+
+
+def rota_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return staffing.rota_audit(t.rota, t.shifts, t.staff)
+
+
+def hourly_staffing(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return staffing.hourly_staffing(t.order_lines, t.rota, t.shifts)

@@ -5,7 +5,7 @@ misname a column. The first line is always a header and may start with a
 byte-order mark; lines may end in LF or CRLF; fields may be wrapped in double
 quotes, with a doubled quote inside. Every field is first read as text, then
 converted to its declared type with Spark's own casts: a field that holds
-text but does not convert, and a line that does not split into the declared
+text but isn't a whole value of its type, and a line that does not split into the declared
 number of fields, are kept and marked in ``load_error`` instead of failing
 the load or turning silently into null. An empty field, quoted or not, reads
 as null. Text is otherwise kept as written: the reports compare Y/N flags and
@@ -15,7 +15,7 @@ transaction types without regard to case or surrounding blanks.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,19 @@ from slicewise.sources.tables import EXPORT_SCHEMAS, TABLE_NAMES, table_columns
 
 CORRUPT = "_corrupt_record"
 
+# What a field must look like before it is converted: Spark would read `2023` as a date,
+# ignore text after one, and round a number with too many places.
+DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+WHOLE_PATTERN = "[+-]?[0-9]+"
+
+
+def value_pattern(kind: str) -> str:
+    """The form of a value of a declared type. A decimal may have more places only if they are zeros."""
+    if kind == "date":
+        return DATE_PATTERN
+    scale = re.fullmatch(r"decimal\([0-9]+,([0-9]+)\)", kind)
+    return rf"[+-]?([0-9]+\.?|[0-9]*\.[0-9]{{1,{scale[1]}}}0*)" if scale else WHOLE_PATTERN
+
 # Clock times written as H:mm or H:mm:ss text; 0:00 and 24:00 are both midnight.
 CLOCK_PATTERN = r"^\s*([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\s*$"
 
@@ -57,7 +70,8 @@ def _convert(table: str, name: str, kind: str, text: Column, integer_money: bool
         return _clock_seconds(text)
     if kind == "string":
         return text
-    value = F.trim(text).try_cast(kind)
+    trimmed = F.trim(text)
+    value = F.when(trimmed.rlike(rf"^(?:{value_pattern(kind)})\z"), trimmed.try_cast(kind))
     if integer_money and name in INTEGER_MONEY.get(table, ()):
         value = F.round(value, 0).cast(kind)
     return value
@@ -158,7 +172,7 @@ def load_summary(loaded: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def load_records(records: DataFrame, integer_money: bool = False) -> DataFrame:
+def load_records(records: DataFrame, integer_money: bool = False, tables: Iterable[str] = EXPORT_SCHEMAS) -> DataFrame:
     """Typed rows of all tables from the raw records of their export files.
 
     ``records`` has ``table_name``, ``record_no`` (1 is a file's header) and
@@ -166,14 +180,15 @@ def load_records(records: DataFrame, integer_money: bool = False) -> DataFrame:
     record after the headers: ``table_name``, ``load_error`` as in ``load_csv``
     (an unclosed quote is a malformed line), and for every table a struct of its
     name with the typed fields, null on other tables' records. Records are parsed
-    one by one in a single pass, so a large file is spread over tasks.
+    one by one in a single pass, so a large file is spread over tasks. Records of
+    tables other than ``tables`` are marked as unknown.
     """
     options = {"quote": '"', "escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": CORRUPT}
     line = F.regexp_replace("record", r"\r?\n?\z", "")
     lines = records.where("record_no > 1").select("table_name", line.alias("line"))
     raw, typed, errors = [], [], F.when(F.trim(F.coalesce("line", F.lit(""))) == "", F.lit("blank line"))
     unclosed = F.length(F.regexp_replace("line", '[^"]', "")) % 2 == 1
-    for table in EXPORT_SCHEMAS:
+    for table in tables:
         columns, types = table_columns(table), _declared_types(table)
         own = F.col("table_name") == table
         schema = ", ".join(f"`{c}` string" for c in [*columns, CORRUPT])
@@ -184,7 +199,13 @@ def load_records(records: DataFrame, integer_money: bool = False) -> DataFrame:
         error = _load_error(table, lambda c, t=table: F.col(f"_raw_{t}.{c}"), lambda c, t=table: F.col(f"{t}.{c}"), malformed)
         errors = errors.when(own, error)
     staged = lines.select("*", *raw).select("*", *typed)
-    return staged.select("table_name", errors.otherwise("unknown table").alias("load_error"), *EXPORT_SCHEMAS)
+    return staged.select("table_name", errors.otherwise("unknown table").alias("load_error"), *tables)
+
+
+def load_export(records: DataFrame, table: str) -> DataFrame:
+    """The typed rows of one table from the raw records of its export files; faulty records are left out."""
+    loaded = load_records(records.where(F.col("table_name") == table), tables=[table])
+    return loaded.where(F.col("load_error").isNull()).select(f"{table}.*")
 
 
 def record_summary(loaded: DataFrame) -> DataFrame:

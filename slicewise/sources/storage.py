@@ -41,3 +41,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the subfolders named ``<prefix><number>``, in order; none if the folder is missing."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the same run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

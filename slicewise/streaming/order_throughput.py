@@ -10,7 +10,7 @@ increments and folds into a small result table (one row per day).
 
 The result table is versioned by batch id. Replaying a batch after a failure
 recomputes the same version from the previous one, so a restart neither
-loses nor double counts lines. For large state, run with the RocksDB state
+loses nor double counts lines. A run keeps the last two versions it wrote. For large state, run with the RocksDB state
 store provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.exprs import order_date_of, order_time_ok, round_div
-from slicewise.sources.storage import path_exists
+from slicewise.sources.storage import numbered_folders, remove_folder
 from slicewise.sources.tables import TABLE_SCHEMAS
 
 RESULT_SCHEMA = "order_date date, orders bigint, lines bigint"
+VERSION = "batch_id="
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
@@ -37,28 +38,28 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     return new_lines.unionByName(new_orders)
 
 
-def _latest_version(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, result_dir):
-        return None
-    versions = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+def _version(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of the result, or the latest one before a batch; only that one is read."""
+    versions = [n for n in numbered_folders(spark, result_dir, VERSION) if before is None or n < before]
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{result_dir}/{VERSION}{versions[-1]}") if versions else None
 
 
 def _fold(result_dir: str):
+    written: list[int] = []
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = batch.groupBy("order_date").agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
-        previous = _latest_version(spark, result_dir, before=batch_id)
+        previous = _version(spark, result_dir, before=batch_id)
         if previous is not None:
             delta = delta.unionByName(previous).groupBy("order_date").agg(
                 F.sum("orders").cast("bigint").alias("orders"), F.sum("lines").cast("bigint").alias("lines")
             )
-        delta.repartition(1).write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
+        delta.repartition(1).write.mode("overwrite").parquet(f"{result_dir}/{VERSION}{batch_id}")
+        written.append(batch_id)
+        # A batch can only be replayed until the next one is committed, so two versions are enough.
+        while len(written) > 2:
+            remove_folder(spark, f"{result_dir}/{VERSION}{written.pop(0)}")
 
     return fold
 
@@ -86,7 +87,7 @@ def run_order_throughput_stream(
 
 def current_throughput(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest per-day counts, shaped like the batch ``order_throughput`` report."""
-    latest = _latest_version(spark, f"{out_dir}/result")
+    latest = _version(spark, f"{out_dir}/result")
     if latest is None:
         latest = spark.createDataFrame([], RESULT_SCHEMA)
     return latest.select(

@@ -23,10 +23,11 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int | None = None):
     if isinstance(v, Decimal):
         return ("n", v.normalize() if v == v else v)
     if isinstance(v, float):
+        v = float(f"{v:.{digits}g}") if digits else v
         return ("n", Decimal(repr(v)).normalize()) if math.isfinite(v) else ("f", v)
     if isinstance(v, int) and not isinstance(v, bool):
         return ("n", Decimal(v).normalize())
@@ -39,12 +40,16 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def diff(df: DataFrame, cols: list[str], rows: list[tuple], limit: int = 5) -> str | None:
-    """None when the Spark result equals the DuckDB rows as a multiset, else a short report."""
+def diff(df: DataFrame, cols: list[str], rows: list[tuple], limit: int = 5, digits: int | None = None) -> str | None:
+    """None when the Spark result equals the DuckDB rows as a multiset, else a short report.
+
+    ``digits`` is for sums of floating-point numbers, whose last digits depend on
+    the order of the rows: that many significant digits are compared.
+    """
     if df.columns != cols:
         return f"columns differ: spark {df.columns} vs sql {cols}"
-    a = Counter(tuple(_norm(v) for v in r) for r in df.collect())
-    b = Counter(tuple(_norm(v) for v in r) for r in rows)
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in rows)
     if a == b:
         return None
     only_a = sorted((a - b).elements(), key=_key)[:limit]

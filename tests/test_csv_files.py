@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from slicewise.operators.prepare import lines_by_cutoff
+from slicewise.operators.quality import unknown_customers
 from slicewise.plans.marts import export_csv
-from slicewise.sources.csv_files import load_csv, load_records, load_summary, record_summary
+from slicewise.sources.csv_files import load_csv, load_export, load_records, load_summary, record_summary
 
 
 def _write(folder, name, data: bytes):
@@ -121,3 +123,45 @@ def test_records_of_several_tables_with_faults(spark):
     assert tuple(clean["shifts"].shifts) == ("t1", "Sunday", 22500, 0)
     counts = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in record_summary(loaded).collect()}
     assert counts == {"customers": (1, 6), "suppliers": (1, 0), "shifts": (1, 1)}
+
+
+def test_values_that_only_nearly_fit_are_rejected(spark):
+    # Made-up records for the test, most of them corrupted on purpose.
+    days = {"2023-05-01": True, " 2023-05-01 ": True, "2023": False, "2023-05": False, "2023-05-01 junk": False, "2023-02-30": False}
+    prices = {"3.4": True, "3.40": True, "3.4500": True, ".5": True, "-3": True, "3.456": False, "1e2": False, "3,4": False, "": True}
+    numbers = {" 4 ": True, "+4": True, "4.0": False, "4x": False, "99999999999": False}
+    rows = [("stock_moves", 2, f't1,i1,"{day}",PURCHASE_ORDER,1,s1', ok) for day, ok in days.items()]
+    rows += [("ingredients", 2, f'i1,Flour,1000,g,"{price}"', ok) for price, ok in prices.items()]
+    rows += [("stock_levels", 2, f"v1,i1,{number},1", ok) for number, ok in numbers.items()]
+    records = spark.createDataFrame(rows, "table_name string, record_no int, record string, ok boolean")
+    got = [r.load_error is None for r in load_records(records.drop("ok")).collect()]
+    assert got == [ok for *_, ok in rows]
+
+
+def test_customers_known_only_by_a_faulty_record_are_unknown(spark):
+    # Made-up customer records, one corrupted on purpose.
+    texts = ["cust_id,first,last", "5,Ann,Lee", "5,Ann,Lee", "x6,Bo,Kim", "7,Cy", " 8 ,Di,Ode"]
+    records = spark.createDataFrame([("customers", i + 1, t) for i, t in enumerate(texts)], "table_name string, record_no int, record string")
+    lines = spark.createDataFrame([("a", 5), ("b", 6), ("b", 6), ("c", 6), ("d", 7), ("e", 8), ("f", 1)], "order_id string, cust_id long")
+    got = {tuple(r) for r in unknown_customers(lines, load_export(records, "customers")).collect()}
+    assert got == {(6, 2, 3), (7, 1, 1), (1, 1, 1)}
+
+
+def test_exported_orders_get_times_and_shifts(spark):
+    # Made-up order records: line ends, quotes and blanks around numbers make no difference.
+    texts = [
+        "header",
+        "o1,2024-05-01 15:59:59,a, 2 ,Y,7,,sh0009",
+        '"o1","2024-05-01 15:59:59",a,2,Y,7,,sh0001\r',
+        "o2,2024-05-01 16:00:00,a,1, n,7,3,sh0001",
+        "o3,2024-02-30 16:00:00,a,1,N,7,3,sh0001",
+        "o4,,a,1,N,7,3,sh0001",
+        "o5,2024-05-01 16:00:00,a,one,N,7,3,sh0001",
+    ]
+    records = spark.createDataFrame([("order_lines", i + 1, t) for i, t in enumerate(texts)], "table_name string, record_no int, record string")
+    got = lines_by_cutoff(load_export(records, "order_lines")).orderBy("order_id").collect()
+    assert [(r.order_id, r.quantity, r.delivery, r.add_id, r.shift_id) for r in got] == [
+        ("o1", 2, "Y", None, "sh0001"),
+        ("o2", 1, " n", 3, "sh0002"),
+    ]
+    assert str(got[1].order_time) == "2024-05-01 16:00:00" and str(got[1].order_date) == "2024-05-01"

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from slicewise.operators.executive import order_throughput
 from slicewise.operators.lines import valid_lines
 from slicewise.operators.prepare import assign_shift_by_cutoff, prepare_order_lines
 from slicewise.plans import marts, reports
-from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables
+from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables, new_order_lines, write_order_lines
+from slicewise.sources.storage import numbered_folders
 from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, read_table
 from slicewise.streaming.order_throughput import current_throughput, run_order_throughput_stream
 from slicewise.streaming.stock_alerts import current_alerts, run_stock_alert_stream
@@ -61,7 +63,7 @@ def test_shift_by_cutoff(spark):
 def test_batch_append_inserts_only_new_keys_and_is_repeatable(spark, scratch):
     schema = TABLE_SCHEMAS["order_lines"]
     old = [("o1", "2025-01-01 10:00:00", "a", 1, "Y", 1, None, "s1"), ("o2", "2025-01-02 10:00:00", "a", 2, "N", 2, 5, "s1")]
-    spark.createDataFrame(old, schema).write.parquet(f"{scratch}/production")
+    write_order_lines(spark.createDataFrame(old, schema), f"{scratch}/production")
     new = [("o3", "2025-02-01 10:00:00", "b", 1, "Y", 3, 6, "s2")]
     batch = spark.createDataFrame(old[1:] + new + new, schema)  # a re-sent line and a repeated key
     out = append_order_batch(spark, batch, f"{scratch}/production", f"{scratch}/audit")
@@ -72,6 +74,17 @@ def test_batch_append_inserts_only_new_keys_and_is_repeatable(spark, scratch):
     assert [a.rows_inserted for a in audit] == [1, 0]
 
 
+def test_a_batch_is_compared_with_its_own_months(spark, scratch):
+    lines = [(f"o{m}", f"2025-{m:02}-01 10:00:00", "a", 1, "Y", 1, None, "s1") for m in range(1, 7)]
+    table = spark.createDataFrame(lines, TABLE_SCHEMAS["order_lines"])
+    write_order_lines(table, f"{scratch}/production")
+    batch = spark.createDataFrame([lines[4], ("o7", *lines[5][1:])], table.schema)
+    new = new_order_lines(batch, spark.read.parquet(f"{scratch}/production"))
+    assert [r.order_id for r in new.collect()] == ["o7"]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*order_month[^]]* IN \(2025-05,2025-06\)", plan) or "2025-05" in plan.split("PartitionFilters")[1][:200]
+
+
 def test_prepared_lines_are_numbered_gap_free_in_time_order(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     lines = valid_lines(read_table(spark, root, "order_lines"))
@@ -155,6 +168,8 @@ def test_throughput_stream_counts_late_and_repeated_lines_once(spark, data_dir,
     run_order_throughput_stream(spark, source, out, max_files_per_trigger=1)
     _feed(files, source, len(files))  # the rest arrives after a restart
     run_order_throughput_stream(spark, source, out, max_files_per_trigger=2)
+    # Two versions of each run: the current one, and the one a replay would start from.
+    assert len(numbered_folders(spark, f"{out}/result", "batch_id=")) <= 4
     expected = order_throughput(valid_lines(lines))
     problem = diff(current_throughput(spark, out), expected.columns, [tuple(r) for r in expected.collect()])
     assert problem is None, problem

@@ -10,6 +10,8 @@ from slicewise.plans import reports
 from slicewise.testing.compare import diff, duckdb_rows
 
 NAMES = reference_sql_names()
+# Unrounded shares are added up, so their last digits depend on the order of the rows.
+FLOAT_SUMS = {"shift_item_profit": 12}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -17,7 +19,7 @@ NAMES = reference_sql_names()
 def test_report_matches_reference_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     cols, rows = duckdb_rows(root, reference_sql(name))
-    problem = diff(getattr(reports, name)(spark, root), cols, rows)
+    problem = diff(getattr(reports, name)(spark, root), cols, rows, digits=FLOAT_SUMS.get(name))
     assert problem is None, problem
 
 
