@@ -10,6 +10,7 @@ only these are listed. Words that meet are compared letter by letter.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from math import ceil, log, log2
 
 from pyspark.sql import DataFrame
@@ -17,19 +18,22 @@ from pyspark.sql import functions as F
 
 from slicewise.sources.storage import shared_dir
 
-LONGEST_GRAM = 5
+LONGEST_GRAM = 12
 # A gram is kept if it makes up this share of all grams, so at most 1 / GRAM_SHARE are kept.
 GRAM_SHARE = 1 / 100_000
 
 
 def frequent_grams(words: DataFrame) -> dict[str, int]:
     """The frequent grams of two letters and more, with the number of words' places they stand at."""
-    places = [
-        F.transform(F.sequence(F.lit(1), F.length("word") - F.lit(n - 1)), lambda i, n=n: F.substring("word", i, F.lit(n)))
-        for n in range(2, LONGEST_GRAM + 1)
-    ]
-    counts = words.select(F.explode(F.concat(*places)).alias("gram")).groupBy("gram").count()
-    total = words.agg(F.coalesce(F.sum((LONGEST_GRAM - 1) * F.length("word")), F.lit(0))).first()[0]
+    # A gram is used in words of twice its length and more, so it is counted in those.
+    longest = F.least(F.floor(F.length("word") / 2), F.lit(LONGEST_GRAM)).cast("int")
+    grams = F.transform(
+        F.sequence(F.lit(2), longest),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length("word") - n + 1), lambda i: F.substring("word", i, n)),
+    )
+    counts = words.where(F.length("word") >= 4).select(F.explode(F.flatten(grams)).alias("gram")).groupBy("gram").count()
+    places = F.sum((longest - 1) * F.length("word"))
+    total = words.where(F.length("word") >= 4).agg(F.coalesce(places, F.lit(0))).first()[0]
     return {row["gram"]: row["count"] for row in counts.where(F.col("count") >= F.lit(total * GRAM_SHARE)).collect()}
 
 
@@ -59,19 +63,25 @@ class GramIndex:
     def affected(self, word: str, grams: list[tuple[int, int]], longest: int) -> int:
         """The largest number of the word's grams that one edit can change or hide."""
         _, starts, ends = self.parts[longest]
-        most = 0
-        for left in range(len(word) + 1):
-            # A gram of the edited word that crosses the edit can reach from `first` to `last`.
-            first = next((left - n for n in range(longest - 1, 0, -1) if n <= left and word[left - n : left] in starts), left)
-            for right in (left, left + 1):  # nothing, or one letter, lies between the two sides
-                reach = (n for n in range(longest - 1, 0, -1) if right + n <= len(word) and word[right : right + n] in ends)
-                last = right + next(reach, 0)
-                hit = sum(
-                    start >= first if end <= left else end <= last if start >= right else True
-                    for start, end in grams
-                )
-                most = max(most, hit)
-        return most
+        size = len(word)
+        # How far a gram of the edited word that crosses the edit can reach to either side.
+        first = [
+            next((i - n for n in range(min(longest - 1, i), 0, -1) if word[i - n : i] in starts), i) for i in range(size + 1)
+        ]
+        last = [
+            next((i + n for n in range(min(longest - 1, size - i), 0, -1) if word[i : i + n] in ends), i) for i in range(size + 1)
+        ]
+        # Grams are in order of both start and end, so those left alone are counted by searching.
+        begin, end = [g[0] for g in grams], [g[1] for g in grams]
+        alone = min(
+            min(bisect_right(end, left), bisect_left(begin, first[left]))
+            + len(grams)
+            - max(bisect_left(begin, right), bisect_right(end, last[right]))
+            for left in range(size + 1)
+            for right in (left, left + 1)  # nothing, or one letter, lies between the two sides
+            if right <= size
+        )
+        return len(grams) - alone
 
     def listed(self, word: str, shorter: int) -> list[tuple[int, str]]:
         """The rarest grams, with their places, by which a word meets the near words.
