@@ -51,6 +51,11 @@ _NOISE_NAMES = re.compile(
     r"navigation|footer|masthead|site-header|page-header|toolbar|widget|skip-link)(?:$|[\s_-])",
     re.I,
 )
+# Words that say nothing about what a block holds: next to them, a name still means its other word.
+_PLAIN_NAMES = set(
+    "area article bar block blog body bottom box button buttons content container entry form group header inner item items "
+    "left link links list main message outer page panel post posts right section site slot text top user wrap wrapper".split()
+)
 _NOISE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
 
 
@@ -66,6 +71,15 @@ class _Node:
         self.density = self.total = 0.0
 
 
+def _names_noise(value: str) -> bool:
+    """Whether a class or id names noise and nothing else: `sidebar-left` does, `with-sidebar` doesn't."""
+    for name in value.split():
+        rest = _NOISE_NAMES.sub(" ", _NOISE_NAMES.sub(" ", name))
+        if rest != name and all(w.lower() in _PLAIN_NAMES or w.isdigit() for w in re.split(r"[\s_-]+", rest) if w):
+            return True
+    return False
+
+
 def _is_noise(tag: str, attributes: str, inside: set[str]) -> bool:
     if tag in _NOISE or tag == "header" and not inside & _ARTICLE:
         return True
@@ -75,7 +89,7 @@ def _is_noise(tag: str, attributes: str, inside: set[str]) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if name == "role" and value.lower() in _NOISE_ROLES or name in ("class", "id") and _NOISE_NAMES.search(value):
+        if name == "role" and value.lower() in _NOISE_ROLES or name in ("class", "id") and _names_noise(value):
             return True
     return False
 
@@ -164,17 +178,30 @@ def _is_links(node: _Node, threshold: float) -> bool:
     return 2 * node.link_chars > node.chars and node.density < threshold
 
 
-def _article(nodes: list[_Node]) -> tuple[_Node, _Node, float]:
-    """The first and the last block of the article, and the threshold; `nodes` are those that are not noise."""
+def _whole(heart: _Node, threshold: float) -> _Node:
+    """The outermost container around the heart, below the body, that holds no noise and no links beside it."""
+    while heart.parent and heart.parent.tag not in ("body", "html"):
+        others = [x for x in heart.parent.parts if isinstance(x, _Node)]
+        if any(x.noise or x.chars and x.tag not in _INLINE and _is_links(x, threshold) for x in others):
+            break
+        heart = heart.parent
+    return heart
+
+
+def _article(nodes: list[_Node]) -> tuple[_Node, _Node, _Node, float]:
+    """The first and last block of the article, its heart, and the threshold; `nodes` are those that are not noise."""
     best = max(nodes, key=lambda n: n.total)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
     # An element that is marked as the article has short lines, such as its author, that belong to it.
-    heart = next((n for n in reversed(path) if n.tag in _ARTICLE), best)
-    while heart.parent and heart.tag in _INLINE | _HEADINGS | {"p", "li"}:
-        heart = heart.parent
+    heart = next((n for n in reversed(path) if n.tag in _ARTICLE), None)
+    if not heart:
+        heart = best
+        while heart.parent and heart.tag in _INLINE | _HEADINGS | {"p", "li"}:
+            heart = heart.parent
+        heart = _whole(heart, threshold)
     above, done, blocks = set(path[path.index(heart) + 1 :]), set(), []
     for i, node in enumerate(nodes):
         if node.parent in done:
@@ -195,12 +222,14 @@ def _article(nodes: list[_Node]) -> tuple[_Node, _Node, float]:
             first = i
         elif nodes[i] not in around and nodes[i].tag not in _INLINE | {"p"}:
             break
-    return nodes[first], nodes[blocks[-1]], threshold
+    return nodes[first], nodes[blocks[-1]], heart, threshold
 
 
-def _text(root: _Node, first: _Node, last: _Node, threshold: float) -> str:
+def _text(root: _Node, first: _Node, last: _Node, heart: _Node, threshold: float) -> str:
     """The text from one block to the end of another; blocks are apart, white space is one space."""
     out: list[str] = []
+    # Links within the heart of the article, such as its references, belong to it.
+    own = set(_in_order(heart))
     waiting: list[_Node | str | None] = [root]
     while waiting:
         part = waiting.pop()
@@ -212,7 +241,7 @@ def _text(root: _Node, first: _Node, last: _Node, threshold: float) -> str:
             waiting.append(None)
         if isinstance(part, str):
             out.append(part)
-        elif not part.noise and (part is root or part.tag in _INLINE or not _is_links(part, threshold)):
+        elif not part.noise and (part is root or part in own or part.tag in _INLINE or not _is_links(part, threshold)):
             apart = "" if part.tag in _INLINE else "\n"
             waiting += [apart, *reversed(part.parts), apart]
         else:
