@@ -151,18 +151,19 @@ def _best(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     )
 
 
-def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable(vectors: DataFrame, id_col: str, vector_col: str, length: int | None = None) -> tuple[DataFrame, int | None]:
     """`id` and `vector` of the rows that have a direction.
 
     Leaves out null and zero vectors, those with a null or non-finite component,
-    null ids, and vectors that are not of the most common length.
+    null ids, and vectors that are not of the given length, or the most common one,
+    which is also returned.
     """
     value = F.col("vector")
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.where("id is not null and vector is not null").where(~bad).where(F.exists(value, lambda x: x != 0))
-    length = rows.agg(F.mode(F.size(value), True)).first()[0]
-    return rows.where(F.size(value) == F.lit(length))
+    length = length or rows.agg(F.mode(F.size(value), True)).first()[0]
+    return rows.where(F.size(value) == F.lit(length)), length
 
 
 def nearest(
@@ -172,11 +173,14 @@ def nearest(
 
     Returns `query_id`, `rank` from 1, the id column and `score`, the cosine of
     the original vectors in double precision. Ties go to the smaller id. Rows
-    without a direction take no part (see `usable`). Tables of up to ROWS_PER_PART
+    without a direction take no part (see `usable`), nor do queries of another length
+    than most vectors. A repeated query is answered once; a repeated row of `vectors`
+    can be found as often as it occurs. Tables of up to ROWS_PER_PART
     rows have one part and exact results. The classifier is fitted to SAMPLE
     vectors at most; every vector is filed and searched.
     """
-    rows, wanted = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    rows, length = usable(vectors, id_col, vector_col)
+    wanted = usable(queries, id_col, vector_col, length)[0].dropDuplicates(["id"])
     count = rows.count()
     parts = 1
     while parts < MOST_PARTS and count > ROWS_PER_PART * parts:

@@ -148,6 +148,41 @@ def test_article_spread_over_sections():
         assert main_text(page) == " ".join(" ".join(["Title", "Monday", *texts]).split())
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "social-science", "share-price-report"])
+def test_names_that_only_mention_noise(name):
+    text = "A sentence that says something. " * 9
+    page = f"<body><nav><a href=/>Home</a></nav><div class='{name}'><p>{text}</p></div><div class='sidebar-left'><p>{text}</p></div></body>"
+    assert main_text(page) == text.strip()
+
+
+def test_short_sections_and_references_belong_to_the_article():
+    text = "A sentence that says something. " * 20
+    parts = f"<section><p>Opening.</p></section><section><p>{text}</p></section><section><p>Closing.</p></section>"
+    assert main_text(f"<body><div>{parts}</div><footer>F</footer></body>") == f"Opening. {text}Closing."
+    references = "<ul>" + "".join(f"<li><a href=/{i}>Reference {i}</a></li>" for i in range(20)) + "</ul>"
+    got = main_text(f"<body><ul><li><a href=/>Menu</a></li></ul><article><p>{text}</p>{references}</article></body>")
+    assert got == text + " ".join(f"Reference {i}" for i in range(20))
+
+
+def test_equal_rows_each_have_their_place(spark):
+    docs = spark.createDataFrame([(1, "w " * 10, "a")] * 10 + [(None, "v " * 10, "b")] * 4, "doc_id long, text string, source string")
+    taken = {}
+    for r in mix_sources(docs, weights=(1, 1), share=1.5).collect():
+        taken[r["row"]["source"], r.target] = taken.get((r["row"]["source"], r.target), 0) + r.taken
+    assert sum(target for _, target in taken) == pytest.approx(210)
+    assert all(abs(target - n) <= 5 for (_, target), n in taken.items())
+
+
+def test_repeated_queries_and_other_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = [(i, rng.standard_normal(8).tolist()) for i in range(30)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    once, twice = (nearest(table, table.where("vec_id = 0").union(more)).orderBy("rank").collect() for more in (table.limit(0), table.where("vec_id = 0")))
+    assert once == twice and len(once) == 5
+    short = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(3)], table.schema)
+    assert [r.query_id for r in nearest(table, short.union(table.where("vec_id = 9"))).collect()] == [9] * 5
+
+
 def test_roles_of_unmarked_turns(spark):
     # Invented chats; the marker of the second question is missing.
     text = "User: How far is it?\n\nAssistant: Two miles.\nMaybe three.\n\nHow long?\n\nAssistant: An hour."
