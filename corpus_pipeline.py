@@ -2,11 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder that holds the tables; all but the last return the columns of
-`documents`. `run` applies the stages in order, without writing between them.
+`documents`. `run` applies the stages in order and writes what each one keeps to the
+shared checkpoint folder, so no stage is computed twice or lost with an executor.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from slicewise.llm.mixing import mix_sources, training_order
 from slicewise.llm.simhash import near_duplicates
 from slicewise.llm.substring_dedup import remove_repeats
 from slicewise.llm.toxicity import fit_toxicity, score_toxicity
+from slicewise.sources.storage import job_dir
 
 TOXIC = 0.7
 
@@ -64,6 +68,9 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages applied to the `documents` table."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, root)
+    folder = job_dir(spark, "corpus", uuid4().hex)
+    for name, stage in STAGES:
+        path = f"{folder}/{name.replace(' ', '_')}"
+        stage(spark, docs, root).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
