@@ -50,6 +50,18 @@ def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) ->
     return timed.dropDuplicates(LINE_KEY).withColumn("order_date", F.to_date("order_ts"))
 
 
+def lines_by_order(order_lines: DataFrame) -> DataFrame:
+    """Valid lines with the lines of each order in one partition: order_id, item_id, quantity and times.
+
+    For reports that count distinct orders: the shuffle that removes copies also
+    brings orders together, so counting them needs none of its own. Copies are
+    combined before it, however many there are.
+    """
+    line = F.struct("item_id", "quantity", "order_ts")
+    orders = readable_lines(order_lines).groupBy("order_id").agg(F.collect_set(line).alias("lines"))
+    return orders.select("order_id", F.inline("lines")).withColumn("order_date", F.to_date("order_ts"))
+
+
 def priced_lines(lines: DataFrame, menu_items: DataFrame, m: Decimal | str | float = 1) -> DataFrame:
     """Valid lines joined to the menu, with ``revenue = quantity x item_price x m``.
 

@@ -25,7 +25,7 @@ from slicewise.operators import (
     stock_checks,
     whatif,
 )
-from slicewise.operators.lines import valid_lines
+from slicewise.operators.lines import lines_by_order, valid_lines
 from slicewise.sources.tables import TABLE_NAMES, Tables
 
 
@@ -87,7 +87,7 @@ def total_items_sold(spark: SparkSession, root: str) -> DataFrame:
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return sales.average_order_value(_lines(t), t.menu_items)
+    return sales.average_order_value(lines_by_order(t.order_lines), t.menu_items)
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +119,7 @@ def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return executive.order_throughput(_lines(_t(spark, root)))
+    return executive.order_throughput(lines_by_order(_t(spark, root).order_lines))
 
 
 def product_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def supplier_hhi(spark: SparkSession, root: str) -> DataFrame:
 
 def business_momentum(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return executive.business_momentum(_lines(t), t.menu_items)
+    return executive.business_momentum(lines_by_order(t.order_lines), t.menu_items)
 
 
 # -- cost, stock position and payroll ---------------------------------------

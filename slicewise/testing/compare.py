@@ -23,11 +23,10 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int | None = None):
+def _norm(v):
     if isinstance(v, Decimal):
         return ("n", v.normalize() if v == v else v)
     if isinstance(v, float):
-        v = float(f"{v:.{digits}g}") if digits else v
         return ("n", Decimal(repr(v)).normalize()) if math.isfinite(v) else ("f", v)
     if isinstance(v, int) and not isinstance(v, bool):
         return ("n", Decimal(v).normalize())
@@ -40,16 +39,31 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def diff(df: DataFrame, cols: list[str], rows: list[tuple], limit: int = 5, digits: int | None = None) -> str | None:
-    """None when the Spark result equals the DuckDB rows as a multiset, else a short report.
+def _close(a: tuple, b: tuple, tolerance: float) -> bool:
+    return all(
+        math.isclose(x, y, rel_tol=tolerance, abs_tol=tolerance) if isinstance(x, float) and isinstance(y, float) else _norm(x) == _norm(y)
+        for x, y in zip(a, b, strict=True)
+    )
+
 
-    ``digits`` is for sums of floating-point numbers, whose last digits depend on
-    the order of the rows: that many significant digits are compared.
+def diff_sums(df: DataFrame, cols: list[str], rows: list[tuple], keys: int, tolerance: float = 1e-9) -> str | None:
+    """Like ``diff`` for sums of floating-point numbers, whose last digits depend on the order of the rows.
+
+    The first ``keys`` columns tell the rows apart.
     """
     if df.columns != cols:
         return f"columns differ: spark {df.columns} vs sql {cols}"
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+    a, b = ({r[:keys]: tuple(r) for r in found} for found in (map(tuple, df.collect()), rows))
+    apart = [k for k in a.keys() | b.keys() if k not in a or k not in b or not _close(a[k], b[k], tolerance)]
+    return f"rows differ: {[(a.get(k), b.get(k)) for k in apart[:5]]}" if apart or len(b) != len(rows) else None
+
+
+def diff(df: DataFrame, cols: list[str], rows: list[tuple], limit: int = 5) -> str | None:
+    """None when the Spark result equals the DuckDB rows as a multiset, else a short report."""
+    if df.columns != cols:
+        return f"columns differ: spark {df.columns} vs sql {cols}"
+    a = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    b = Counter(tuple(_norm(v) for v in r) for r in rows)
     if a == b:
         return None
     only_a = sorted((a - b).elements(), key=_key)[:limit]
