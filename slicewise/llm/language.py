@@ -23,8 +23,11 @@ from pyspark.sql import types as T
 
 SAMPLE_PER_LANGUAGE = 500
 ROUNDS = 3
-LONGEST = 8
 UNKNOWN = 1e-7
+# Longer words take no part in fitting, where their chances would leave the range of numbers.
+LONGEST_FITTED = 40
+# Sums below this are scaled up by its inverse in scoring, so words can have any length.
+SMALL = 1e-120
 START = "▁"
 UNDETERMINED = "und"
 
@@ -37,69 +40,75 @@ def vocabulary(path: str | None = None) -> list[str]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_control(i)}
-    return sorted(p for p in pieces if len(p) <= LONGEST and p.strip(START).isalpha())
+    return sorted(p for p in pieces if p.strip(START).isalpha())
 
 
 def _words(text: str) -> list[bytes]:
     return text.encode().translate(_LETTERS).split()
 
 
-def _cut(words: list[str], index: dict[str, int]) -> np.ndarray:
+def _cut(words: list[str], index: dict[str, int], longest: int) -> np.ndarray:
     """For words of one length: the piece that ends at each place with each length, by number.
 
     The last number but one stands for a single unknown character, the last for
-    no piece.
+    no piece; `longest` is the length of the longest piece.
     """
     n, unknown, none = len(words[0]), len(index), len(index) + 1
-    spans = [(end, size) for end in range(1, n + 1) for size in range(1, min(LONGEST, end) + 1)]
-    table = np.full((n + 1, LONGEST + 1, len(words)), none, np.int32)
+    spans = [(end, size) for end in range(1, n + 1) for size in range(1, min(longest, end) + 1)]
+    table = np.full((n + 1, min(longest, n) + 1, len(words)), none, np.int32)
     for end, size in spans:
         other = unknown if size == 1 else none
         table[end, size] = [index.get(w[end - size : end], other) for w in words]
     return table
 
 
-def _forward(table: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Summed chance of all ways to cut each prefix: place, word, language."""
-    n = len(table) - 1
+def _forward(table: np.ndarray, chances: np.ndarray, scale: np.ndarray | None = None) -> np.ndarray:
+    """Summed chance of all ways to cut each prefix: place, word, language.
+
+    With `scale`, sums that get small are scaled up, and the logarithm of what that
+    takes off again is added to it.
+    """
+    n, longest = len(table) - 1, table.shape[1] - 1
     sums = np.zeros((n + 1, table.shape[2], chances.shape[1]))
     sums[0] = 1
     for end in range(1, n + 1):
-        for size in range(1, min(LONGEST, end) + 1):
+        for size in range(1, min(longest, end) + 1):
             sums[end] += sums[end - size] * chances[table[end, size]]
+        if scale is not None and sums[end].min(initial=1) < SMALL:
+            small = sums[end] < SMALL
+            sums[max(0, end - longest) : end + 1, small] /= SMALL
+            scale[small] += np.log(SMALL)
     return sums
 
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Words of each length with their places, the start mark put before them.
-
-    Long words go in pieces of 30 characters, so chances stay within range.
-    """
+    """Words of each length with their places, the start mark put before them."""
     groups: dict[int, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
     for place, raw in enumerate(words):
         word = START + raw.decode(errors="ignore").lower()
-        for i in range(0, len(word), 30):
-            part = word[i : i + 30]
-            groups[len(part)][0].append(place)
-            groups[len(part)][1].append(part)
-    for places, parts in groups.values():
-        for i in range(0, len(parts), 20_000):
-            yield np.array(places[i : i + 20_000]), parts[i : i + 20_000]
+        groups[len(word)][0].append(place)
+        groups[len(word)][1].append(word)
+    for length, (places, found) in groups.items():
+        step = max(1, 300_000 // length)
+        for i in range(0, len(found), step):
+            yield np.array(places[i : i + step]), found[i : i + step]
 
 
 def word_scores(words: list[bytes], index: dict[str, int], chances: np.ndarray) -> np.ndarray:
     """The log probability of each word in each language."""
-    scores = np.zeros((len(words), chances.shape[1]))
-    for places, parts in _by_length(words):
-        np.add.at(scores, places, np.log(_forward(_cut(parts, index), chances)[-1]))
+    scores, longest = np.zeros((len(words), chances.shape[1])), max(map(len, index), default=1)
+    for places, same_length in _by_length(words):
+        scale = np.zeros((len(places), chances.shape[1]))
+        sums = _forward(_cut(same_length, index, longest), chances, scale)
+        scores[places] = np.log(sums[-1]) + scale
     return scores
 
 
 def fit_pieces(counts: dict[bytes, int], index: dict[str, int]) -> np.ndarray:
     """Piece probabilities of one language, from how often each word occurs."""
-    words = list(counts)
+    words, longest = [w for w in counts if len(w) <= LONGEST_FITTED], max(map(len, index), default=1)
     weight = np.array([counts[w] for w in words], float)
-    tables = [(places, _cut(parts, index)) for places, parts in _by_length(words)]
+    tables = [(places, _cut(same_length, index, longest)) for places, same_length in _by_length(words)]
     chances = np.full((len(index) + 2, 1), 1 / (len(index) + 1))
     chances[-1] = 0
     for _ in range(ROUNDS):
@@ -110,7 +119,7 @@ def fit_pieces(counts: dict[bytes, int], index: dict[str, int]) -> np.ndarray:
             behind = np.zeros_like(ahead)
             behind[n] = weight[places] / ahead[n]
             for end in range(n, 0, -1):
-                for size in range(1, min(LONGEST, end) + 1):
+                for size in range(1, min(longest, end) + 1):
                     chance = chances[table[end, size], 0] * behind[end]
                     used += np.bincount(table[end, size], ahead[end - size] * chance, len(chances))
                     behind[end - size] += chance
@@ -135,17 +144,19 @@ def fit_languages(
 ) -> Languages:
     """Fit a model for every language named in `lang_col`.
 
-    At most about SAMPLE_PER_LANGUAGE texts of each language are read, picked by a hash
-    of the text. Null texts and null languages are left out.
+    About SAMPLE_PER_LANGUAGE different texts of each language are read at most, picked by
+    a hash of the text; copies count once. Null texts and null languages are left out.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
+    texts = F.greatest(F.approx_count_distinct(F.xxhash64("text")), F.lit(1))
+    counts = rows.groupBy("lang").agg(F.count("*").alias("rows"), texts.alias("texts")).orderBy("lang").collect()
+    sizes = {r["lang"]: r["rows"] for r in counts}
     index = {p: i for i, p in enumerate(vocabulary(vocabulary_path))}
     if not sizes:
         return Languages([], np.zeros(0), index, np.zeros((len(index) + 2, 0)))
     names = list(sizes)
     share = F.element_at(
-        F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, SAMPLE_PER_LANGUAGE / sizes[n]))]), F.col("lang")
+        F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, SAMPLE_PER_LANGUAGE / r["texts"]))]), F.col("lang")
     )
     picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
 
@@ -165,7 +176,8 @@ def fit_languages(
             counts[word] += n
         return pa.table({"lang": table["lang"][:1], "chances": pa.array([fit_pieces(counts, index).tolist()])})
 
-    counted = rows.where("text is not null").where(picked).mapInArrow(count, "lang string, word binary, n long")
+    sample = rows.where("text is not null").where(picked).dropDuplicates(["lang", "text"])
+    counted = sample.mapInArrow(count, "lang string, word binary, n long")
     fitted = counted.groupBy("lang").applyInArrow(fit, "lang string, chances array<double>").collect()
     found = {r["lang"]: r["chances"] for r in fitted}
     names = [n for n in names if n in found]

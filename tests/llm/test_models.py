@@ -8,7 +8,7 @@ import pytest
 
 from slicewise.llm.chat import fit_roles, format_chats
 from slicewise.llm.extraction import extract_text, main_text
-from slicewise.llm.language import _cut, _forward, fit_languages, identify_language
+from slicewise.llm.language import _cut, _forward, fit_languages, identify_language, word_scores
 from slicewise.llm.language_model import score_texts
 from slicewise.llm.mixing import mix_sources, training_order
 from slicewise.llm.neighbours import nearest
@@ -68,7 +68,24 @@ def test_forward_sums_all_segmentations():
     index = {"a": 0, "b": 1, "ab": 2, "ba": 3}
     chances = np.array([[0.2], [0.3], [0.25], [0.15], [0.1], [0.0]])
     by_hand = 0.2 * 0.3 * 0.2 + 0.25 * 0.2 + 0.2 * 0.15
-    assert _forward(_cut(["aba"], index), chances)[-1, 0, 0] == pytest.approx(by_hand)
+    assert _forward(_cut(["aba"], index, 2), chances)[-1, 0, 0] == pytest.approx(by_hand)
+
+
+def test_long_words_and_pieces():
+    index = {"a": 0, "b": 1, "abababababab": 2}
+    chances = np.array([[0.2, 0.1], [0.3, 0.1], [1e-3, 1e-20], [1e-7, 1e-7], [0.0, 0.0]])
+    # The start mark is unknown, then single letters or a piece of twelve lead on.
+    short = word_scores([b"abababababab"], index, chances)[0]
+    assert short == pytest.approx(np.log(1e-7 * (chances[0] * chances[1]) ** 6 + 1e-7 * chances[2]))
+    # A word far beyond the range of numbers: every letter has the same chance, and no other way to cut it.
+    assert word_scores([b"a" * 5000], index, chances)[0] == pytest.approx(np.log(1e-7) + 5000 * np.log(chances[0]))
+
+
+def test_languages_known_by_copies_of_few_texts(spark):
+    make = lambda parts, seed: " ".join("".join(random.Random(f"{seed}{i}").choices(parts, k=3)) for i in range(40))
+    rows = [(make(["the", "ing", "wh"], i % 3), "aa") for i in range(3000)] + [(make(["que", "nho", "lha"], i), "bb") for i in range(900)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.names == ["aa", "bb"]
 
 
 def test_languages_of_unseen_texts(spark):
