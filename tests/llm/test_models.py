@@ -114,6 +114,12 @@ def test_text_probabilities(spark):
     assert got[900].score == pytest.approx(3 * np.log10(20 / 21 / 6) + np.log10(1 / 21), abs=0.5)
 
 
+def test_a_word_never_seen_beside_a_very_common_one(spark):
+    docs = spark.createDataFrame([(1, "aaaa " * 2_000_000), (2, "aaab aabb zzzz"), (2, "aaab aabb zzzz")], "doc_id long, text string")
+    got = sorted(r.score for r in score_texts(docs, docs["doc_id"] == 1).collect())
+    assert np.isfinite(got).all() and got[0] == got[1] < got[2]
+
+
 def test_unseen_words_are_predicted_in_the_kind_of_their_text(spark):
     rng = random.Random(6)
     kinds = [["strandi", "strandu", "mellow", "willow"], ["strangi", "strangu", "crypt", "fjord"]]
