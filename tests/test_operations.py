@@ -60,7 +60,8 @@ def test_rows_below_each_value(spark):
 
 
 def test_a_count_is_compared_with_the_one_before_across_missing_days(spark):
-    snaps = [("a", d(2025, 1, 1), "i1", "Flour", 25, 5, 20, "N"), ("b", d(2025, 1, 3), "i1", "Flour", 0, 5, 22, "N"), ("c", d(2025, 1, 4), "i1", "Flour", 0, 2, 20, "N")]
+    counts = [("a", 1, 5, 20), ("b", 3, 5, 22), ("c", 4, 2, 20)]
+    snaps = [(i, d(2025, 1, day), "i1", "Flour", 0, used, closing, "N") for i, day, used, closing in counts]
     moves = [
         ("t0", "i1", d(2025, 1, 1), "PURCHASE_RECEIPT", 99, "s"),  # on the day of the first count
         ("t1", "i1", d(2025, 1, 2), " purchase_receipt", 4, "s"),
@@ -118,7 +119,8 @@ def test_rota_findings(spark):
 
 def test_staff_hours_are_split_at_full_hours(spark):
     monday = d(2025, 1, 6)
-    rota, shifts, _ = rota_tables(spark, [(monday, "s1", "a"), (monday, "s1", "b"), (monday, "s1", "b"), (d(2025, 1, 13), "s1", "a")], [("s1", "Monday", 15 * 3600, 16 * 3600 + 600)])
+    entries = [(monday, "s1", "a"), (monday, "s1", "b"), (monday, "s1", "b"), (d(2025, 1, 13), "s1", "a")]
+    rota, shifts, _ = rota_tables(spark, entries, [("s1", "Monday", 15 * 3600, 16 * 3600 + 600)])
     lines = order_lines(spark, [("1", "a", 1, monday, 1), ("1", "b", 1, monday, 1), ("2", "a", 1, d(2025, 1, 20), 1)])
     got = staffing.hourly_staffing(lines, rota, shifts).orderBy("hour").collect()
     assert [(r.weekday, r.hour, r.days, r.orders, round(r.staff_hours, 4), r.orders_per_staff_hour) for r in got] == [
