@@ -15,6 +15,7 @@ from slicewise.plans import marts, reports
 from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables, new_order_lines, write_order_lines
 from slicewise.sources.storage import numbered_folders
 from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, read_table
+from slicewise.streaming import order_throughput as order_throughput_stream
 from slicewise.streaming.order_throughput import current_throughput, run_order_throughput_stream
 from slicewise.streaming.stock_alerts import current_alerts, run_stock_alert_stream
 from slicewise.testing.compare import diff
@@ -175,6 +176,23 @@ def test_throughput_stream_counts_late_and_repeated_lines_once(spark, data_dir,
     assert problem is None, problem
 
 
+def test_throughput_stream_keeps_its_keys_in_a_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(order_throughput_stream, "MERGE_EVERY", 2)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    days = [("o1", 1, "a"), ("o1", 1, "b"), ("o2", 2, "a"), ("o1", 1, "a"), ("o1", 1, "c"), ("o2", 2, "a"), ("o3", 2, "b")]
+    for i, (order, day, item) in enumerate(days):
+        row = (order, f"2025-0{day}-01 10:00:00", item, 1, "Y", 1, None, "s1")
+        spark.createDataFrame([row], TABLE_SCHEMAS["order_lines"]).coalesce(1).write.mode("append").parquet(source)
+        run_order_throughput_stream(spark, source, out)
+        if i == 3:
+            run_order_throughput_stream(spark, source, out)  # nothing new
+    got = {r.order_date.month: (r.orders, r.lines) for r in current_throughput(spark, out).collect()}
+    assert got == {1: (1, 3), 2: (2, 2)}
+    assert spark.read.parquet(f"{out}/keys/batch_id=6").count() == 5
+    # Nothing that grows with the stream is held in the executors' memory.
+    assert not os.path.exists(f"{out}/checkpoint/state")
+
+
 def test_stock_alert_stream_appends_each_alert_once(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     snaps = read_table(spark, root, "stock_snapshots")
