@@ -55,6 +55,21 @@ def test_a_bad_copy_does_not_take_the_key_of_a_good_one(spark):
     assert got == {(row[1], None), (None, "bad_order_time")}
 
 
+def test_lines_without_an_address_are_spread_over_the_join(spark):
+    staged = spark.createDataFrame([(f"o{i}", "2025-01-06 12:00:00", "a", 1, "N", 1, None, "s") for i in range(9)], TABLE_SCHEMAS["order_lines"])
+    ids = lambda name, kind, value: spark.createDataFrame([(value,)], f"{name} {kind}")
+    parents = {"menu_items": ids("item_id", "string", "a"), "shifts": ids("shift_id", "string", "s"), "addresses": ids("add_id", "bigint", 9)}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = check_rows(staged, "order_lines", parents)
+        assert checked.where("failed_check is null").count() == 9
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(add_id#\d+L?, _spread#", plan)
+
+
 def test_shift_by_cutoff(spark):
     times = spark.sql("select timestamp_ntz'2025-01-06 15:59:59' as order_time union all select timestamp_ntz'2025-01-06 16:00:00'")
     assert {r.shift_id for r in assign_shift_by_cutoff(times.limit(1), "early", "late").collect()} == {"early"}
