@@ -64,6 +64,13 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_its_words_evenly_over_the_run(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('w ', 10) as text", "'a' as source")
+    moments = [m for r in mix_sources(docs).collect() for m in r.moments]
+    # A single source has all of the weight at any time, however steep its schedule is.
+    assert sum(m < 0.25 for m in moments) == pytest.approx(len(moments) / 4, abs=2)
+
+
 def test_forward_sums_all_segmentations():
     index = {"a": 0, "b": 1, "ab": 2, "ba": 3}
     chances = np.array([[0.2], [0.3], [0.25], [0.15], [0.1], [0.0]])
