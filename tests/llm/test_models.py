@@ -9,7 +9,7 @@ import pytest
 from slicewise.llm.chat import fit_roles, format_chats
 from slicewise.llm.extraction import extract_text, main_text
 from slicewise.llm.language import _cut, _forward, fit_languages, identify_language, word_scores
-from slicewise.llm.language_model import score_texts
+from slicewise.llm.language_model import _find_kinds, _profile, score_texts
 from slicewise.llm.mixing import mix_sources, training_order
 from slicewise.llm.neighbours import nearest
 from slicewise.llm.toxicity import fit_toxicity, marginals, score_toxicity
@@ -71,6 +71,13 @@ def test_mix_takes_its_words_evenly_over_the_run(spark):
     assert sum(m < 0.25 for m in moments) == pytest.approx(len(moments) / 4, abs=2)
 
 
+def test_kinds_are_found_from_all_texts(spark):
+    texts = spark.range(8000).selectExpr("id", "if(id % 400 = 7, 'zyx zyxy xyz yzx', 'abc bca cab acb') as text", "true as learn")
+    centres, shares = _find_kinds(texts, 8000)
+    rare = (centres @ _profile("zyx zyxy xyz yzx")).argmax()
+    assert shares[rare] == pytest.approx(20 / 8000)
+
+
 def test_forward_sums_all_segmentations():
     index = {"a": 0, "b": 1, "ab": 2, "ba": 3}
     chances = np.array([[0.2], [0.3], [0.25], [0.15], [0.1], [0.0]])
