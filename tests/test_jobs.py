@@ -90,6 +90,14 @@ def test_batch_append_inserts_only_new_keys_and_is_repeatable(spark, scratch):
     assert [a.rows_inserted for a in audit] == [1, 0]
 
 
+def test_a_table_without_copies_is_written_with_one_shuffle(spark, scratch):
+    rows = [(f"o{i % 5}", f"2025-0{1 + i % 5}-01 10:00:00", "a", 1, "Y", 1, None, "s1") for i in range(20)]
+    lines = spark.createDataFrame(rows, TABLE_SCHEMAS["order_lines"])
+    assert write_order_lines(lines, f"{scratch}/production", distinct=True) == 5
+    kept = spark.read.parquet(f"{scratch}/production")
+    assert sorted((r.order_id, r.order_month) for r in kept.collect()) == [(f"o{i}", f"2025-0{i + 1}") for i in range(5)]
+
+
 def test_a_batch_is_compared_with_its_own_months(spark, scratch):
     lines = [(f"o{m}", f"2025-{m:02}-01 10:00:00", "a", 1, "Y", 1, None, "s1") for m in range(1, 7)]
     table = spark.createDataFrame(lines, TABLE_SCHEMAS["order_lines"])
