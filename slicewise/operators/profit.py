@@ -36,7 +36,23 @@ def order_line_economics(
     priced = priced_lines(lines, menu_items, m)
     costed = priced.join(sku_unit_cost(recipe_lines, ingredients), "sku")
     cost = F.round(F.col("unit_cost") * F.col("quantity"), 2).cast("decimal(38,2)")
-    return costed.select("order_date", "order_id", "item_id", "quantity", "revenue", cost.alias("cost"), *keep)
+    order = [c for c in ("order_id",) if c in lines.columns]
+    return costed.select("order_date", *order, "item_id", "quantity", "revenue", cost.alias("cost"), *keep)
+
+
+def count_alike_lines(lines: DataFrame) -> DataFrame:
+    """One row for the lines of a day that agree in item and quantity, with their number ``n_lines``.
+
+    The result is bounded by the menu and the days, however many lines there are.
+    """
+    return lines.groupBy("order_date", "item_id", "quantity").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def all_alike_lines(economics: DataFrame) -> DataFrame:
+    """Revenue and cost of all ``n_lines`` lines that a row stands for, for reports that sum them."""
+    revenue = (F.col("revenue") * F.col("n_lines")).cast("decimal(38,4)")
+    cost = (F.col("cost") * F.col("n_lines")).cast("decimal(38,2)")
+    return economics.withColumns({"revenue": revenue, "cost": cost})
 
 
 def gross_margin(economics: DataFrame) -> DataFrame:
@@ -185,11 +201,13 @@ def discount_sensitivity(
     same labour, so the lines are first counted per such cell: one pass over
     the fact table, map-side combined. Day totals are then a window over the
     cells of one day, whose number is bounded by menu size x distinct line
-    amounts, never by the number of lines.
+    amounts, never by the number of lines. Where ``economics`` has a column
+    ``n_lines``, a row stands for that many lines.
     """
     discount = Decimal(str(discount))
     wages = daily_wages(payroll)
-    cells = economics.groupBy("order_date", "item_id", "revenue", "cost").agg(F.count(F.lit(1)).alias("_n"))
+    n_lines = F.sum("n_lines") if "n_lines" in economics.columns else F.count(F.lit(1))
+    cells = economics.groupBy("order_date", "item_id", "revenue", "cost").agg(n_lines.alias("_n"))
     cells = cells.join(wages, "order_date")
     n = F.col("_n")
     day_rev = F.sum(F.col("revenue") * n).over(Window.partitionBy("order_date")).cast("decimal(38,4)")

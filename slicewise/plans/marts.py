@@ -58,17 +58,18 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out.rstrip("/") if out else job_dir(spark, "exports", name)
 
 
-def _clean_lines(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+def _clean_lines(spark: SparkSession, t: Tables, out: str, *columns: str) -> DataFrame:
     """Clean order lines, written once for a bundle and read back by each of its
-    line reports, so the fact table is scanned and deduplicated once."""
-    return keep_table(spark, valid_lines(t.order_lines), f"{out}/_tables/clean_lines")
+    line reports, so the fact table is scanned and deduplicated once. Only the
+    ``columns`` that the reports use are shuffled and written."""
+    return keep_table(spark, valid_lines(t.order_lines).select(*columns), f"{out}/_tables/clean_lines")
 
 
 def sales_overview_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Headline sales reports: orders, sales, units, order value, categories, top items, regions."""
     out = _out(spark, "sales_overview_reports", out)
     t = Tables(spark, root)
-    lines = _clean_lines(spark, t, out)
+    lines = _clean_lines(spark, t, out, "order_id", "item_id", "quantity", "add_id", "delivered")
     menu, addresses = t.menu_items, t.addresses
     plan = [
         ("total_orders", lambda: sales.total_orders(lines)),
@@ -87,7 +88,7 @@ def cost_and_payroll_reports(spark: SparkSession, root: str, out: str | None = N
     """Recipe cost, ingredient demand, stock position and payroll reports."""
     out = _out(spark, "cost_and_payroll_reports", out)
     t = Tables(spark, root)
-    lines = _clean_lines(spark, t, out)
+    lines = _clean_lines(spark, t, out, "item_id", "quantity", "order_date")
     pay = keep_table(spark, reports.daily_payroll(spark, root), f"{out}/_tables/daily_payroll")
     plan = [
         ("ingredient_consumption", lambda: costing.ingredient_consumption(lines, t.menu_items, t.recipe_lines)),
@@ -151,7 +152,7 @@ def what_if_mart(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Demand shock and price inflation scenarios."""
     out = _out(spark, "what_if_mart", out)
     t = Tables(spark, root)
-    lines = _clean_lines(spark, t, out)
+    lines = _clean_lines(spark, t, out, "item_id", "quantity", "order_date")
     plan = [
         ("demand_shock", lambda: whatif.demand_shock(lines, t.menu_items, t.recipe_lines)),
         (
@@ -166,10 +167,13 @@ def profitability_mart(spark: SparkSession, root: str, out: str | None = None) -
     """Margins, pricing, Pareto, scenarios, discount and cohort reports."""
     out = _out(spark, "profitability_mart", out)
     t = Tables(spark, root)
-    lines = _clean_lines(spark, t, out)
+    lines = _clean_lines(spark, t, out, "item_id", "quantity", "cust_id", "order_date")
     pay = payroll.daily_payroll(t.rota, t.shifts, t.staff)
-    listed = profit.order_line_economics(lines, t.menu_items, t.recipe_lines, t.ingredients)
-    repriced = profit.order_line_economics(lines, t.menu_items, t.recipe_lines, t.ingredients, profit.PRICE_SCENARIO)
+    # Lines that agree in day, item and quantity have the same revenue and cost: the margins need each once.
+    alike = keep_table(spark, profit.count_alike_lines(lines), f"{out}/_tables/alike_lines")
+    economics = lambda m: profit.order_line_economics(alike, t.menu_items, t.recipe_lines, t.ingredients, m, keep=("n_lines",))
+    listed, each_repriced = profit.all_alike_lines(economics(1)), economics(profit.PRICE_SCENARIO)
+    repriced = profit.all_alike_lines(each_repriced)
     abc = keep_table(spark, profit.activity_based_costing(repriced, pay), f"{out}/_tables/activity_based_costing")
     plan = [
         ("gross_margin", lambda: profit.gross_margin(listed)),
@@ -179,7 +183,7 @@ def profitability_mart(spark: SparkSession, root: str, out: str | None = None) -
         ("profit_pareto", lambda: profit.profit_pareto(abc)),
         ("loss_making_items", lambda: profit.loss_making_items(abc)),
         ("profit_scenarios", lambda: profit.profit_scenarios(abc)),
-        ("discount_sensitivity", lambda: profit.discount_sensitivity(repriced, pay, t.menu_items)),
+        ("discount_sensitivity", lambda: profit.discount_sensitivity(each_repriced, pay, t.menu_items)),
         ("cohort_value", lambda: cohorts.cohort_value(lines)),
         ("cohort_retention", lambda: cohorts.cohort_retention(lines)),
     ]
@@ -190,7 +194,7 @@ def executive_scorecard_mart(spark: SparkSession, root: str, out: str | None = N
     """Executive growth, throughput, concentration and momentum reports."""
     out = _out(spark, "executive_scorecard_mart", out)
     t = Tables(spark, root)
-    lines = _clean_lines(spark, t, out)
+    lines = _clean_lines(spark, t, out, "order_id", "item_id", "quantity", "order_date")
     plan = [
         ("revenue_growth", lambda: executive.revenue_growth(lines, t.menu_items)),
         ("order_throughput", lambda: executive.order_throughput(lines)),

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from slicewise.operators.costing import reorder_flags
+from slicewise.operators import profit
 from slicewise.operators.executive import order_throughput
 from slicewise.operators.lines import valid_lines
 from slicewise.operators.prepare import assign_shift_by_cutoff, prepare_order_lines
 from slicewise.plans import marts, reports
 from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables, new_order_lines, write_order_lines
 from slicewise.sources.storage import numbered_folders
-from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, read_table
+from slicewise.sources.tables import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, Tables, read_table
 from slicewise.streaming import order_throughput as order_throughput_stream
 from slicewise.streaming.order_throughput import current_throughput, run_order_throughput_stream
 from slicewise.streaming.stock_alerts import current_alerts, run_stock_alert_stream
@@ -98,6 +99,21 @@ def test_a_table_without_copies_is_written_with_one_shuffle(spark, scratch):
     assert sorted((r.order_id, r.order_month) for r in kept.collect()) == [(f"o{i}", f"2025-0{i + 1}") for i in range(5)]
 
 
+def test_margins_from_alike_lines(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    t = Tables(spark, root)
+    lines, rest = valid_lines(t.order_lines), (t.menu_items, t.recipe_lines, t.ingredients)
+    alike = profit.order_line_economics(profit.count_alike_lines(lines), *rest, keep=("n_lines",))
+    each = profit.order_line_economics(lines, *rest)
+    pay = reports.daily_payroll(spark, root)
+    for got, expected in [
+        (profit.gross_margin(profit.all_alike_lines(alike)), profit.gross_margin(each)),
+        (profit.discount_sensitivity(alike, pay, t.menu_items), profit.discount_sensitivity(each, pay, t.menu_items)),
+    ]:
+        problem = diff(got, expected.columns, [tuple(r) for r in expected.collect()])
+        assert problem is None, problem
+
+
 def test_a_batch_is_compared_with_its_own_months(spark, scratch):
     lines = [(f"o{m}", f"2025-{m:02}-01 10:00:00", "a", 1, "Y", 1, None, "s1") for m in range(1, 7)]
     table = spark.createDataFrame(lines, TABLE_SCHEMAS["order_lines"])
