@@ -29,7 +29,7 @@ def readable_lines(order_lines: DataFrame) -> DataFrame:
     return timed.withColumn("order_ts", F.col("created_at").try_cast("timestamp_ntz")).drop("created_at")
 
 
-def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) -> DataFrame:
+def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None, by_order: bool = False) -> DataFrame:
     """Distinct order lines with a readable order time.
 
     Replaces ``created_at`` by ``order_ts`` (timestamp_ntz) and ``order_date``, and
@@ -37,7 +37,8 @@ def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) ->
     Rows that repeat a line key are copies of one line (the table guarantees
     it), so the key alone is deduplicated; only the columns a report uses travel
     through the shuffle. ``first_year``, a table with one row and column, drops
-    the lines of earlier years before that shuffle.
+    the lines of earlier years before that shuffle. ``by_order`` leaves the lines of an
+    order together, so that later counts of orders combine them before they shuffle.
     """
     # Time and delivery are parsed first: rows without text columns are
     # deduplicated by hash, others are sorted on both sides of the shuffle.
@@ -47,6 +48,8 @@ def valid_lines(order_lines: DataFrame, first_year: DataFrame | None = None) ->
         timed = timed.withColumn("delivered", delivered)
     if first_year is not None:
         timed = timed.where(F.year("order_ts") >= first_year.scalar())
+    if by_order:
+        timed = timed.repartition("order_id")
     return timed.dropDuplicates(LINE_KEY).withColumn("order_date", F.to_date("order_ts"))
 
 

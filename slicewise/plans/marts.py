@@ -62,7 +62,7 @@ def _clean_lines(spark: SparkSession, t: Tables, out: str, *columns: str) -> Dat
     """Clean order lines, written once for a bundle and read back by each of its
     line reports, so the fact table is scanned and deduplicated once. Only the
     ``columns`` that the reports use are shuffled and written."""
-    return keep_table(spark, valid_lines(t.order_lines).select(*columns), f"{out}/_tables/clean_lines")
+    return keep_table(spark, valid_lines(t.order_lines, by_order="order_id" in columns).select(*columns), f"{out}/_tables/clean_lines")
 
 
 def sales_overview_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

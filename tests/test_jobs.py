@@ -114,6 +114,12 @@ def test_margins_from_alike_lines(spark, data_dir):
         assert problem is None, problem
 
 
+def test_bundles_keep_only_the_columns_they_use(spark, data_dir, scratch):
+    marts.sales_overview_reports(spark, os.path.join(data_dir, "sf0.001"), scratch)
+    kept = spark.read.parquet(f"{scratch}/_tables/clean_lines")
+    assert kept.columns == ["order_id", "item_id", "quantity", "add_id", "delivered"]
+
+
 def test_a_batch_is_compared_with_its_own_months(spark, scratch):
     lines = [(f"o{m}", f"2025-{m:02}-01 10:00:00", "a", 1, "Y", 1, None, "s1") for m in range(1, 7)]
     table = spark.createDataFrame(lines, TABLE_SCHEMAS["order_lines"])
