@@ -17,24 +17,19 @@ from pyspark.sql import functions as F
 from slicewise.functions.exprs import valid_order_time
 
 DAY_SECONDS = 86400
-# monotonically_increasing_id keeps the partition index above bit 33.
-_ROW_BITS = 33
 
 
 def number_orders(baskets: DataFrame, width: int = 5, time_col: str = "order_time") -> DataFrame:
     """Add ``order_number``: 'ORD_' + rank in (time, order_id) order, zero-padded, never cut."""
-    ordered = baskets.orderBy(time_col, "order_id").withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint()
-    part = F.shiftright("_pos", _ROW_BITS)
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so the window and the broadcast stay small.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
-    rank = F.col("_offset") + (F.col("_pos") - F.shiftleft(F.col("_part"), _ROW_BITS)) + 1
-    return numbered.withColumn("order_number", F.format_string(f"ORD_%0{width}d", rank)).drop(
-        "_pos", "_part", "_offset"
-    )
+    timed = baskets.withColumn("_hour", F.struct(F.to_date(time_col), F.hour(time_col)))
+    counts = timed.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per hour: a bounded table, so the window and the broadcast stay small.
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_hour").orderBy(time_col, "order_id"))
+    numbered = timed.withColumn("_place", place).join(F.broadcast(offsets), "_hour")
+    rank = F.col("_offset") + F.col("_place")
+    return numbered.withColumn("order_number", F.format_string(f"ORD_%0{width}d", rank)).drop("_hour", "_place", "_offset")
 
 
 def assign_shift_by_cutoff(

@@ -11,7 +11,7 @@ from slicewise.operators.costing import reorder_flags
 from slicewise.operators import profit
 from slicewise.operators.executive import order_throughput
 from slicewise.operators.lines import valid_lines
-from slicewise.operators.prepare import assign_shift_by_cutoff, prepare_order_lines
+from slicewise.operators.prepare import assign_shift_by_cutoff, number_orders, prepare_order_lines
 from slicewise.plans import marts, reports
 from slicewise.plans.ingest import append_order_batch, check_rows, load_validated_tables, new_order_lines, write_order_lines
 from slicewise.sources.storage import numbered_folders
@@ -155,6 +155,19 @@ def test_prepared_lines_are_numbered_gap_free_in_time_order(spark, data_dir):
     assert prepared.count() == lines.count()
 
 
+def test_numbering_runs_on_over_hours_and_days_without_a_written_copy(spark):
+    baskets = spark.sql(
+        "SELECT order_id, CAST(t AS timestamp_ntz) AS order_time FROM VALUES ('f', '2025-01-07 09:00:00'), "
+        "('c', '2025-01-06 12:59:59'), ('e', '2025-01-06 13:00:00'), ('d', '2025-01-06 13:00:00'), "
+        "('z', '2025-01-06 12:00:00'), ('b', NULL), ('a', NULL), ('g', '2025-01-07 09:00:00') AS v(order_id, t)"
+    )
+    numbered = number_orders(baskets, width=1)
+    assert numbered.columns == ["order_id", "order_time", "order_number"]
+    assert "ExistingRDD" not in numbered._jdf.queryExecution().executedPlan().toString()
+    got = {r.order_number: r.order_id for r in numbered.collect()}
+    assert got == {f"ORD_{i}": order for i, order in enumerate("abzcdefg", 1)}
+
+
 def test_shift_matching_at_the_boundary(spark):
     shifts = spark.createDataFrame(
         [("sh1", "Monday", 0, 57600), ("sh2", "Monday", 57600, 0)], TABLE_SCHEMAS["shifts"]
